@@ -208,3 +208,17 @@ def daily_scorecard(spark: SparkSession, root: str, day=defaults.DAY,
 def clean_region_labels_job(spark: SparkSession, root: str) -> DataFrame:
     """The shop-to-region map without placeholder labels, upper-cased."""
     return clean_region_labels(Tables(spark, root).shop_regions).select("code", "region")
+
+
+def signed_sales(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
+    """Each current line's units and value attributed to ``day`` (returns negative)."""
+    cur = O.current_order_lines(Tables(spark, root).order_lines)
+    d = P.as_date(day)
+    return cur.select("line_id", "shop_code", O.signed_units(d).alias("units"),
+                      O.signed_value(d).alias("value"))
+
+
+def trial_activations(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
+    """Each current line's trial pieces that took effect on ``day``."""
+    cur = O.current_order_lines(Tables(spark, root).order_lines)
+    return cur.select("line_id", "shop_code", O.trials_on(P.as_date(day)).alias("trials"))

@@ -210,3 +210,17 @@ FROM ({MTD_SCORECARD_SQL})"""
 
 
 FORMAT_SCORECARD_SQL = _format_sql()
+
+_CUR_ALL = _current_lines_cte()
+SIGNED_SALES_SQL = "WITH " + _CUR_ALL + f"""
+SELECT line_id, shop_code,
+  CASE WHEN status = 'Sold' AND sold_date = {lit_date(defaults.DAY)} THEN quantity
+       WHEN status = 'Returned' AND return_date = {lit_date(defaults.DAY)} THEN -quantity ELSE 0 END AS units,
+  (CASE WHEN status = 'Sold' AND sold_date = {lit_date(defaults.DAY)} THEN price
+       WHEN status = 'Returned' AND return_date = {lit_date(defaults.DAY)} THEN -price ELSE 0 END)::DECIMAL(18,2) AS value
+FROM cur"""
+
+TRIAL_ACTIVATIONS_SQL = "WITH " + _CUR_ALL + f"""
+SELECT line_id, shop_code,
+  CASE WHEN order_type = 'Trial' AND effective_date = {lit_date(defaults.DAY)} THEN quantity ELSE 0 END AS trials
+FROM cur"""
