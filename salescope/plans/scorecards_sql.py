@@ -45,16 +45,17 @@ al AS (
   FROM act a LEFT JOIN tg t ON a.region = t.region {prior_join} pri p ON a.region = p.region)"""
 
 
-def mtd_card_sql(align: str = "own", prior_join: str = "JOIN") -> str:
+def mtd_card_sql(align: str = "own", prior_join: str = "JOIN", as_of=defaults.AS_OF) -> str:
+    month = month_start(as_of)
     return (
         "WITH "
         + ",".join(
             [
-                mtd_ctes(defaults.AS_OF, align),
+                mtd_ctes(as_of, align),
                 CLEAN_REGIONS,
                 _totals_cte(),
-                rate_cte(_MONTH),
-                targets_cte(_MONTH, "mtd"),
+                rate_cte(month),
+                targets_cte(month, "mtd"),
                 _aligned_cte(prior_join),
                 card_select(),
             ]

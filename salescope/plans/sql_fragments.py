@@ -99,8 +99,12 @@ tg AS (
   GROUP BY upper(region))"""
 
 
-def card_select(aligned: str = "al", gen: str = "gen", deliv: str = "entr") -> str:
-    """Scorecard rows (regions and Total) from an aligned CTE and the rate CTE."""
+def card_select(aligned: str = "al", gen: str = "gen", deliv: str = "entr",
+                extra: str = "", where: str = "") -> str:
+    """Scorecard rows (regions and Total) from an aligned CTE and the rate CTE.
+
+    ``extra`` prefixes select items (such as a period tag); ``where`` filters.
+    """
     def paced(tgt: str, rate: str) -> str:
         return f"coalesce({tgt}::DOUBLE * (SELECT {rate} FROM rate), 0.0)"
 
@@ -119,7 +123,7 @@ def card_select(aligned: str = "al", gen: str = "gen", deliv: str = "entr") -> s
     return f"""
 card AS (
   {union})
-SELECT metric, region, is_total, actual, forecast, prior,
+SELECT {extra}metric, region, is_total, actual, forecast, prior,
        CASE WHEN forecast = 0 THEN 0.0 ELSE (actual - forecast) / forecast * 100 END AS pct_vs_fc,
        CASE WHEN prior = 0 THEN 0.0 ELSE (actual - prior) / prior * 100 END AS pct_vs_py
-FROM card"""
+FROM card{where}"""
