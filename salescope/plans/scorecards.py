@@ -29,10 +29,15 @@ from salescope.sources.tables import Tables
 # ---------------------------------------------------------------- month to date
 
 def mtd_frames(spark: SparkSession, root: str, as_of=defaults.AS_OF,
-               align: str = "own", prior_join: str = "inner"):
-    """The building blocks of the month-to-date card, as lazy DataFrames."""
+               align: str = "own", prior_join: str = "inner",
+               shop_days: DataFrame | None = None):
+    """The building blocks of the month-to-date card, as lazy DataFrames.
+
+    ``shop_days`` replaces the extract under ``root`` (for instance with the
+    rows a stream has received so far).
+    """
     t = Tables(spark, root)
-    sd = t.shop_days
+    sd = t.shop_days if shop_days is None else shop_days
     mtd = P.month_to_date(sd, as_of, align)
     totals = SC.region_totals(mtd, t.shop_regions)
     kpis = SC.derive_kpis(totals, "mtd")
@@ -56,13 +61,14 @@ def mtd_frames(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 
 
 def mtd_scorecard(spark: SparkSession, root: str, as_of=defaults.AS_OF,
-                  align: str = "own", prior_join: str = "inner") -> DataFrame:
+                  align: str = "own", prior_join: str = "inner",
+                  shop_days: DataFrame | None = None) -> DataFrame:
     """Month-to-date scorecard per cleaned region label, with Total rows.
 
     ``align='working_day'`` cuts the prior year at the current year's working
     day; ``prior_join='left'`` keeps labels that have no prior-year rows.
     """
-    f = mtd_frames(spark, root, as_of, align, prior_join)
+    f = mtd_frames(spark, root, as_of, align, prior_join, shop_days)
     return SC.scorecard_rows(f["aligned"], f["gen"], f["deliv"])
 
 
@@ -199,9 +205,13 @@ def daily_frames(spark: SparkSession, root: str, day=defaults.DAY,
 
 
 def daily_scorecard(spark: SparkSession, root: str, day=defaults.DAY,
-                    prior_day=defaults.PRIOR_DAY) -> DataFrame:
-    """One-day scorecard per region from the current version of every order line."""
-    f = daily_frames(spark, root, day, prior_day)
+                    prior_day=defaults.PRIOR_DAY, current: DataFrame | None = None) -> DataFrame:
+    """One-day scorecard per region from the current version of every order line.
+
+    ``current`` replaces the current-state table derived from the extract
+    under ``root`` (for instance with the table a stream maintains).
+    """
+    f = daily_frames(spark, root, day, prior_day, current)
     return SC.scorecard_rows(f["aligned"], f["gen"], f["deliv"])
 
 
