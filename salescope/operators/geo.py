@@ -81,9 +81,14 @@ def quartile_breaks(summary: DataFrame, col: str = "sale") -> DataFrame:
     )
 
 
-def band_columns(v: Column, breaks: dict[str, Column]) -> tuple[Column, Column]:
-    """(band 1..4, position 0..1 inside the band) of ``v`` against the breaks."""
-    mn, q1, q2, q3, mx = (breaks[k] for k in ("min_sale", "q1", "q2", "q3", "max_sale"))
+def band_columns(v: Column, breaks: str = "_breaks") -> tuple[Column, Column]:
+    """(band 1..4, position 0..1 inside the band) of ``v`` against the breaks.
+
+    ``breaks`` names a struct column holding min_sale, q1, q2, q3, max_sale
+    (see :func:`with_breaks`).
+    """
+    b = F.col(breaks)
+    mn, q1, q2, q3, mx = (b.getField(k) for k in ("min_sale", "q1", "q2", "q3", "max_sale"))
     band = F.when(v.isNull(), F.lit(None)).when(v < q1, 1).when(v <= q2, 2).when(v <= q3, 3).otherwise(4)
     low = F.when(band == 1, mn).when(band == 2, q1).when(band == 3, q2).otherwise(q3)
     high = F.when(band == 1, q1).when(band == 2, q2).when(band == 3, q3).otherwise(mx)
@@ -92,17 +97,21 @@ def band_columns(v: Column, breaks: dict[str, Column]) -> tuple[Column, Column]:
     return band.cast("int"), pos.cast("double")
 
 
-def breaks_scalars(breaks: DataFrame) -> dict[str, Column]:
-    """The five breaks as fields of one scalar subquery (evaluated once)."""
+def with_breaks(df: DataFrame, breaks: DataFrame, name: str = "_breaks") -> DataFrame:
+    """Attach the one-row breaks as a struct column, evaluated once.
+
+    The breaks are an uncorrelated scalar subquery projected into a column
+    once; the band expressions then read its fields instead of repeating
+    the subquery.
+    """
     names = ("min_sale", "q1", "q2", "q3", "max_sale")
-    one = breaks.select(F.struct(*names)).scalar()
-    return {c: one.getField(c) for c in names}
+    return df.withColumn(name, breaks.select(F.struct(*names)).scalar())
 
 
 def quartile_band(summary: DataFrame, breaks: DataFrame) -> DataFrame:
-    b = breaks_scalars(breaks)
-    band, pos = band_columns(F.col("sale").cast("double"), b)
-    return summary.select("province", "sale", band.alias("band"), pos.alias("band_pos"))
+    s = with_breaks(summary, breaks)
+    band, pos = band_columns(F.col("sale").cast("double"))
+    return s.select("province", "sale", band.alias("band"), pos.alias("band_pos"))
 
 
 def enrich_features(features: DataFrame, summary: DataFrame, match: str = "contains") -> DataFrame:
@@ -143,8 +152,8 @@ def enrich_features(features: DataFrame, summary: DataFrame, match: str = "conta
 def province_map(features: DataFrame, summary: DataFrame, breaks: DataFrame,
                  match: str = "contains") -> DataFrame:
     """Per feature: name, sale (truncated), shop_count, average_sale, band, band_pos, geometry."""
-    e = enrich_features(features, summary, match)
-    band, pos = band_columns(F.col("sale").cast("double"), breaks_scalars(breaks))
+    e = with_breaks(enrich_features(features, summary, match), breaks)
+    band, pos = band_columns(F.col("sale").cast("double"))
     geo = features.select(F.col("feature_pos").cast("int").alias("feature_pos"), "geometry")
     return e.join(geo, "feature_pos").select(
         "feature_pos", "name", "sale", "shop_count", "average_sale",
@@ -159,8 +168,8 @@ def shop_markers(rows: DataFrame, geocodes: DataFrame, breaks: DataFrame) -> Dat
     ).select(F.col("shop_code").alias("_geo_code"), "latitude", "longitude")
     m = rows.join(g, rows["shop_code"] == g["_geo_code"], "inner")
     value = F.coalesce(F.col("sales_value"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)")
-    m = m.withColumn("value", value)
-    band, pos = band_columns(F.col("value").cast("double"), breaks_scalars(breaks))
+    m = with_breaks(m.withColumn("value", value), breaks)
+    band, pos = band_columns(F.col("value").cast("double"))
     return m.select(
         "shop_code", "date", "src_file", "src_row", "latitude", "longitude", "value",
         band.alias("band"), pos.alias("band_pos"),

@@ -94,12 +94,18 @@ def ratio(a: str, b: str) -> float:
     return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
+_UDF_CACHE: dict[str, object] = {}
+
+
 def _best_in_chunk_udf():
     """Pandas UDF scoring each text against one chunk of feature names.
 
     Built inside a function so that it is shipped to executors by value and
-    does not require the package to be importable there.
+    does not require the package to be importable there; built once, so
+    that plans using it twice can share their common parts.
     """
+    if "best" in _UDF_CACHE:
+        return _UDF_CACHE["best"]
 
     def best_in_chunk(texts: pd.Series, names: pd.Series, positions: pd.Series) -> pd.DataFrame:
         import difflib as _difflib
@@ -116,7 +122,9 @@ def _best_in_chunk_udf():
             best_p.append(bp)
         return pd.DataFrame({"best_ratio": best_r, "best_pos": best_p})
 
-    return F.pandas_udf(best_in_chunk, "struct<best_ratio: double, best_pos: int>")
+    udf = F.pandas_udf(best_in_chunk, "struct<best_ratio: double, best_pos: int>")
+    _UDF_CACHE["best"] = udf
+    return udf
 
 
 def feature_chunks(features: DataFrame, chunk: int = FEATURE_CHUNK) -> DataFrame:
