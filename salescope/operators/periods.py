@@ -79,8 +79,8 @@ def working_day_cutoff(shop_days: DataFrame, as_of: DateLike) -> DataFrame:
 
 def cutoff_scalars(shop_days: DataFrame, as_of: DateLike) -> tuple[Column, Column]:
     """The CY and PY cut-offs as uncorrelated scalar subqueries."""
-    cut = working_day_cutoff(shop_days, as_of)
-    return cut.select("cy_cutoff").scalar(), cut.select("py_cutoff").scalar()
+    one = working_day_cutoff(shop_days, as_of).select(F.struct("cy_cutoff", "py_cutoff")).scalar()
+    return one.getField("cy_cutoff"), one.getField("py_cutoff")
 
 
 def month_to_date(shop_days: DataFrame, as_of: DateLike,
@@ -101,12 +101,15 @@ def month_to_date(shop_days: DataFrame, as_of: DateLike,
     cy_month = d.between(F.lit(month_start(as_of)), F.lit(month_end(as_of)))
     py_month = d.between(F.lit(month_start(py_as_of)), F.lit(month_end(py_as_of)))
     wd = F.col("working_day")
-    rows = shop_days.where(cy_month | py_month).withColumn(
+    # The cut-offs are bound to a column once, so the scalar subquery is not
+    # repeated inside every condition that uses it.
+    rows = shop_days.where(cy_month | py_month).withColumns({"_cy": cy_cut, "_py": py_cut})
+    rows = rows.withColumn(
         "year",
-        F.when(cy_month & (wd <= cy_cut), F.lit("CY")).when(
-            py_month & (wd <= py_cut), F.lit("PY")
+        F.when(cy_month & (wd <= F.col("_cy")), F.lit("CY")).when(
+            py_month & (wd <= F.col("_py")), F.lit("PY")
         ),
-    )
+    ).drop("_cy", "_py")
     return distinct_rows(rows.where(F.col("year").isNotNull()))
 
 

@@ -93,6 +93,8 @@ def _paced(tgt: Column, rate: Column) -> Column:
 
 def aligned_forecasts(aligned: DataFrame, gen_rate: Column, deliv_rate: Column) -> DataFrame:
     """The aligned labels with paced forecasts (0 when missing or NULL)."""
+    aligned = aligned.withColumns({"_gen": gen_rate, "_deliv": deliv_rate})
+    gen_rate, deliv_rate = F.col("_gen"), F.col("_deliv")
     return aligned.select(
         "region",
         "act_pieces", "act_units", "act_value",
@@ -129,14 +131,18 @@ def scorecard_rows(aligned: DataFrame, gen_rate: Column, deliv_rate: Column) ->
     even when no label is aligned); its forecast is the summed exact target
     times the rate, which equals the sum of the labels' forecasts.
     """
-    regional = aligned.select(
+    # The rates are projected into columns once per branch, so each scalar
+    # subquery appears once instead of once per metric.
+    gen, deliv = F.col("_gen"), F.col("_deliv")
+    rated = aligned.withColumns({"_gen": gen_rate, "_deliv": deliv_rate})
+    regional = rated.select(
         _long(
             F.col("region"),
             F.lit(False),
             {
-                "pieces": (F.col("act_pieces"), _paced(F.col("tgt_pieces"), gen_rate), F.col("py_pieces")),
-                "units": (F.col("act_units"), _paced(F.col("tgt_units"), deliv_rate), F.col("py_units")),
-                "value": (F.col("act_value"), _paced(F.col("tgt_value"), deliv_rate), F.col("py_value")),
+                "pieces": (F.col("act_pieces"), _paced(F.col("tgt_pieces"), gen), F.col("py_pieces")),
+                "units": (F.col("act_units"), _paced(F.col("tgt_units"), deliv), F.col("py_units")),
+                "value": (F.col("act_value"), _paced(F.col("tgt_value"), deliv), F.col("py_value")),
             },
         )
     )
@@ -144,15 +150,15 @@ def scorecard_rows(aligned: DataFrame, gen_rate: Column, deliv_rate: Column) ->
         *[sum0(c).alias(c) for c in
           ["act_pieces", "act_units", "act_value", "py_pieces", "py_units", "py_value"]],
         *[F.sum(c).alias(c) for c in ["tgt_pieces", "tgt_units", "tgt_value"]],
-    )
+    ).withColumns({"_gen": gen_rate, "_deliv": deliv_rate})
     total = sums.select(
         _long(
             F.lit("Total"),
             F.lit(True),
             {
-                "pieces": (F.col("act_pieces"), _paced(F.coalesce("tgt_pieces", F.lit(0)), gen_rate), F.col("py_pieces")),
-                "units": (F.col("act_units"), _paced(F.coalesce("tgt_units", F.lit(0)), deliv_rate), F.col("py_units")),
-                "value": (F.col("act_value"), _paced(F.coalesce("tgt_value", F.lit(0)), deliv_rate), F.col("py_value")),
+                "pieces": (F.col("act_pieces"), _paced(F.coalesce("tgt_pieces", F.lit(0)), gen), F.col("py_pieces")),
+                "units": (F.col("act_units"), _paced(F.coalesce("tgt_units", F.lit(0)), deliv), F.col("py_units")),
+                "value": (F.col("act_value"), _paced(F.coalesce("tgt_value", F.lit(0)), deliv), F.col("py_value")),
             },
         )
     )

@@ -85,12 +85,10 @@ def month_targets(sales_targets: DataFrame, month, period: str = "mtd") -> DataF
 
 
 def pace_rates(rates_row: DataFrame, period: str) -> tuple[Column, Column]:
-    """(pieces rate, units-and-value rate) as scalar subqueries."""
-    if period == "mtd":
-        return (rates_row.select("mtd_gen").scalar(),
-                rates_row.select("mtd_deliv").scalar())
-    return (rates_row.select("day_gen").scalar(),
-            rates_row.select("day_deliv").scalar())
+    """(pieces rate, units-and-value rate): fields of one scalar subquery."""
+    g, d = ("mtd_gen", "mtd_deliv") if period == "mtd" else ("day_gen", "day_deliv")
+    one = rates_row.select(F.struct(F.col(g).alias("gen"), F.col(d).alias("deliv"))).scalar()
+    return one.getField("gen"), one.getField("deliv")
 
 
 def paced_forecast(targets: DataFrame, gen_rate: Column, deliv_rate: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from salescope.sources.tables import Tables
 
 def _daily(spark: SparkSession, root: str, month) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, root)
-    current = O.current_order_lines(t.order_lines)
+    current = O.current_order_lines(t.order_lines, O.CARD_COLUMNS, with_versions=False)
     return PC.daily_cards_for_month(current, t.shop_days, t.shop_regions, t.sales_targets,
                                     t.pacing_rates, as_date(month))
 

@@ -176,7 +176,7 @@ def daily_frames(spark: SparkSession, root: str, day=defaults.DAY,
     day = P.as_date(day)
     prior_day = P.as_date(prior_day)
     if current is None:
-        current = O.current_order_lines(t.order_lines)
+        current = O.current_order_lines(t.order_lines, O.CARD_COLUMNS, with_versions=False)
     lines = O.day_figures(current, day, prior_day)
     mapped = regions_with_clean_labels(lines, t.shop_regions)
     sums = mapped.groupBy("region").agg(
@@ -222,7 +222,7 @@ def clean_region_labels_job(spark: SparkSession, root: str) -> DataFrame:
 
 def signed_sales(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
     """Each current line's units and value attributed to ``day`` (returns negative)."""
-    cur = O.current_order_lines(Tables(spark, root).order_lines)
+    cur = O.current_order_lines(Tables(spark, root).order_lines, O.CARD_COLUMNS, with_versions=False)
     d = P.as_date(day)
     return cur.select("line_id", "shop_code", O.signed_units(d).alias("units"),
                       O.signed_value(d).alias("value"))
@@ -230,5 +230,5 @@ def signed_sales(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
 
 def trial_activations(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
     """Each current line's trial pieces that took effect on ``day``."""
-    cur = O.current_order_lines(Tables(spark, root).order_lines)
+    cur = O.current_order_lines(Tables(spark, root).order_lines, O.CARD_COLUMNS, with_versions=False)
     return cur.select("line_id", "shop_code", O.trials_on(P.as_date(day)).alias("trials"))
