@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The source position that identifies a row of each extract; rows that agree
@@ -61,3 +61,14 @@ def last_by(order: list[Column | str], payload: list[str]) -> Column:
         F.struct(*[f.alias(n) for f, n in zip(fields, names)],
                  *[F.col(p) for p in payload])
     )
+
+
+def top_row_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """The first row of each key by ``order`` (``row_number() == 1``).
+
+    Spark plans this filter with a per-key group limit on the map side of
+    the shuffle as well as after it, so a key holding a large share of the
+    rows is cut to one row per map task before it is exchanged.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

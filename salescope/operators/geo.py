@@ -128,7 +128,7 @@ def enrich_features(features: DataFrame, summary: DataFrame, match: str = "conta
         "sale", "shop_count", "average_sale",
     )
     if match == "contains":
-        pairs = containment_pairs(f.select("feature_pos", "lname"), "lname", s, "lprov")
+        pairs = containment_pairs(s, "lprov", f.select("feature_pos", "lname"), "lname")
         best = pairs.groupBy("feature_pos").agg(
             F.min(F.struct("matched_province", "sale", "shop_count", "average_sale")).alias("m")
         ).select("feature_pos", "m.*")

@@ -44,11 +44,13 @@ def province_texts(shop_days: DataFrame) -> DataFrame:
     return shop_days.select("province").distinct()
 
 
-def _substrings(df: DataFrame, key: str, max_len: Column) -> DataFrame:
-    """Every distinct substring of ``key`` of length 0..max_len, as column ``sub``."""
+def _substrings(df: DataFrame, key: str, max_len: Column | None = None) -> DataFrame:
+    """Every substring of ``key`` (length 0 up to ``max_len``, or its own length), as ``sub``."""
     n = F.length(F.col(key))
     starts = df.withColumn("_i", F.explode(F.sequence(F.lit(0), n)))
-    span = F.least(max_len, n - F.col("_i"))
+    span = n - F.col("_i")
+    if max_len is not None:
+        span = F.least(max_len, span)
     subs = starts.withColumn(
         "_n", F.explode(F.sequence(F.lit(0), F.greatest(span, F.lit(0))))
     )
@@ -57,22 +59,28 @@ def _substrings(df: DataFrame, key: str, max_len: Column) -> DataFrame:
     ).drop("_i", "_n")
 
 
-def containment_pairs(left: DataFrame, lkey: str, right: DataFrame, rkey: str) -> DataFrame:
-    """All (left row, right row) pairs where one key contains the other.
+def containment_pairs(data: DataFrame, data_key: str, ref: DataFrame, ref_key: str) -> DataFrame:
+    """All (data row, ref row) pairs where one key contains the other.
 
-    Both keys are compared as given (callers lower-case them).  Implemented as
-    two equi-joins on generated substrings: a key of length L contributes at
-    most (L + 1) * (M + 1) substrings, M being the other side's longest key.
+    Keys are compared as given (callers lower-case them).  Implemented as two
+    equi-joins on generated substrings, no theta or cross join:
+
+    - ref key inside data key: substrings of each data key, only up to the
+      longest ref key (a scalar over the small reference side), joined to the
+      ref keys;
+    - data key inside ref key: all substrings of each ref key (reference
+      names are short), joined to the data keys.
+
+    A pair may be listed more than once; callers reduce pairs with a minimum
+    per key, which is insensitive to repeats, so no de-duplication shuffle is
+    spent here.
     """
-    lmax = right.agg(F.max(F.length(rkey))).scalar()
-    rmax = left.agg(F.max(F.length(lkey))).scalar()
-    # right key inside left key
-    l_subs = _substrings(left, lkey, F.coalesce(lmax, F.lit(0))).dropDuplicates()
-    a = l_subs.join(right, l_subs["sub"] == right[rkey]).drop("sub")
-    # left key inside right key
-    r_subs = _substrings(right, rkey, F.coalesce(rmax, F.lit(0))).dropDuplicates()
-    b = left.join(r_subs, left[lkey] == r_subs["sub"]).drop("sub")
-    return a.unionByName(b).dropDuplicates()
+    longest_ref = F.coalesce(ref.agg(F.max(F.length(ref_key))).scalar(), F.lit(0))
+    data_subs = _substrings(data, data_key, longest_ref)
+    inside_data = data_subs.join(ref, data_subs["sub"] == ref[ref_key]).drop("sub")
+    ref_subs = _substrings(ref, ref_key)
+    inside_ref = data.join(ref_subs, data[data_key] == ref_subs["sub"]).drop("sub")
+    return inside_data.unionByName(inside_ref)
 
 
 def match_contains(texts: DataFrame, features: DataFrame) -> DataFrame:

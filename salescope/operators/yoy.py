@@ -2,9 +2,9 @@
 
 Each year's month-to-date rows are reduced to one row per (shop, ISO week) --
 the first by date, then source position -- and the two years are paired on
-shop and week.  The reductions are hash aggregates over a struct minimum, so
-a shop-week holding a large share of the rows is combined map-side instead of
-being sorted in one task.
+shop and week.  The reduction is a ``row_number() == 1`` filter, which Spark
+plans with a per-key limit on the map side of the shuffle, so a shop-week
+holding a large share of the rows is cut down before it is exchanged.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.ratios import change_pct
-from salescope.operators.common import first_by, sum0
+from salescope.operators.common import sum0, top_row_per_key
 
 # Measures carried into a shop-week pair.
 PAIR_MEASURES = [
@@ -48,8 +48,8 @@ def first_per_key(rows: DataFrame, keys: list[str] | None = None,
     order = order or WEEK_ORDER
     if payload is None:
         payload = [c for c in rows.columns if c not in keys and c not in order]
-    agg = rows.groupBy(*keys).agg(first_by(order, order + payload).alias("r"))
-    return agg.select(*keys, *[F.col(f"r.{c}").alias(c) for c in order + payload])
+    first = top_row_per_key(rows, keys, [F.col(c).asc() for c in order])
+    return first.select(*keys, *order, *payload)
 
 
 def flag_duplicates(rows: DataFrame, keys: list[str] | None = None,
