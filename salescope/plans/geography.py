@@ -1,7 +1,8 @@
 """Province resolution, the province map and shop markers.
 
-Province texts are resolved once per distinct spelling over all shop-day rows
-and joined back to the current-year month-to-date rows.
+Province texts are resolved once per distinct spelling (matching never looks
+at rows, only at spellings) and joined back to the current-year month-to-date
+rows.
 """
 
 from __future__ import annotations
@@ -23,9 +24,16 @@ def resolution(t: Tables, prefer_exact: bool = False) -> DataFrame:
 
 
 def cy_rows_resolved(t: Tables, as_of=defaults.AS_OF) -> DataFrame:
-    """Current-year month-to-date rows (identical rows once) with ``resolved``."""
+    """Current-year month-to-date rows (identical rows once) with ``resolved``.
+
+    A text resolves the same way whatever other texts exist, so only the
+    spellings of the report month are resolved (a date-filtered scan that
+    reaches the Parquet reader), not those of the whole history.
+    """
     cy = P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY")
-    return M.with_resolved_province(cy, resolution(t))
+    month = F.col("date").between(F.lit(P.month_start(as_of)), F.lit(P.month_end(as_of)))
+    texts = t.shop_days.where(month).select("province").distinct()
+    return M.with_resolved_province(cy, M.resolve_province(texts, t.province_features))
 
 
 def match_contains(spark: SparkSession, root: str) -> DataFrame:
