@@ -21,7 +21,6 @@ import difflib
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Free-text spelling resolved by hand when neither rule finds its feature.
 PROVINCE_ALIASES = {"Guipuzcoa": "Gipuzkoa"}

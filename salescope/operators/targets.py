@@ -103,3 +103,18 @@ def paced_forecast(targets: DataFrame, gen_rate: Column, deliv_rate: Column) ->
         (F.col("tgt_units").cast("double") * deliv_rate).alias("fc_units"),
         (F.col("tgt_value").cast("double") * deliv_rate).alias("fc_value"),
     )
+
+
+def shop_targets(sales_targets: DataFrame, month) -> DataFrame:
+    """shop_code and the month's exact target sums per shop (pieces = trials + direct)."""
+    t = sales_targets.where((F.col("month") == F.lit(month)) & F.col("code").isNotNull()).select(
+        F.col("code").alias("shop_code"),
+        *[parse_decimal(c, 0).alias(c) for c in TARGET_MEASURES],
+    )
+    s = t.groupBy("shop_code").agg(*[F.sum(c).alias(c) for c in TARGET_MEASURES])
+    return s.select(
+        "shop_code",
+        (F.col("tr_pieces") + F.col("do_pieces")).alias("tgt_pieces"),
+        F.col("sales_u").alias("tgt_units"),
+        F.col("sales_eur").alias("tgt_value"),
+    )

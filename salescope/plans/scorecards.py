@@ -232,3 +232,46 @@ def trial_activations(spark: SparkSession, root: str, day=defaults.DAY) -> DataF
     """Each current line's trial pieces that took effect on ``day``."""
     cur = O.current_order_lines(Tables(spark, root).order_lines, O.CARD_COLUMNS, with_versions=False)
     return cur.select("line_id", "shop_code", O.trials_on(P.as_date(day)).alias("trials"))
+
+
+def shop_scorecard(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Month-to-date card per shop: actual, paced shop target and prior year.
+
+    One row per metric and shop with current-year month-to-date rows.  The
+    shop's own monthly target (target-sheet rows with its code) is paced with
+    the month's rates; the prior year is the shop's own prior-year
+    month-to-date figure (0 for a shop without prior-year rows, so new shops
+    stay visible).  region is the shop's cleaned label, NULL when unmapped
+    (the smallest label when a code is listed twice).  Percentages follow the
+    card's zero-base rule.
+    """
+    f = mtd_frames(spark, root, as_of)
+    t = Tables(spark, root)
+    kpis = SC.derive_kpis(f["mtd"], "mtd")
+    per_shop = kpis.groupBy("year", "shop_code").agg(
+        F.sum("pieces").alias("pieces"), F.sum("units").alias("units"),
+        F.sum("value").cast("decimal(28,2)").alias("value"),
+    )
+    cy = per_shop.where(F.col("year") == "CY").drop("year")
+    py = per_shop.where(F.col("year") == "PY").drop("year")
+    month = P.month_start(as_of)
+    tg = TG.shop_targets(t.sales_targets, month)
+    labels = clean_region_labels(t.shop_regions).groupBy(F.col("code").alias("shop_code")).agg(
+        F.min("region").alias("region"))
+    j = (
+        cy.join(tg, "shop_code", "left")
+        .join(py.select("shop_code", *[F.col(m).alias(f"py_{m}") for m in ("pieces", "units", "value")]),
+              "shop_code", "left")
+        .join(labels, "shop_code", "left")
+        .withColumns({"_gen": f["gen"], "_deliv": f["deliv"]})
+    )
+    rate = {"pieces": F.col("_gen"), "units": F.col("_deliv"), "value": F.col("_deliv")}
+    card = j.select(F.inline(F.array(*[
+        F.struct(
+            F.lit(m).alias("metric"), F.col("shop_code").alias("shop_code"), F.col("region").alias("region"),
+            F.col(m).cast("double").alias("actual"),
+            F.coalesce(F.col(f"tgt_{m}").cast("double") * rate[m], F.lit(0.0)).alias("forecast"),
+            F.coalesce(F.col(f"py_{m}"), F.lit(0)).cast("double").alias("prior"),
+        ) for m in ("pieces", "units", "value")
+    ])))
+    return SC.with_percentages(card)

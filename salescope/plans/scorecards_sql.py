@@ -225,3 +225,38 @@ TRIAL_ACTIVATIONS_SQL = "WITH " + _CUR_ALL + f"""
 SELECT line_id, shop_code,
   CASE WHEN order_type = 'Trial' AND effective_date = {lit_date(defaults.DAY)} THEN quantity ELSE 0 END AS trials
 FROM cur"""
+
+SHOP_SCORECARD_SQL = "WITH " + ",".join([
+    mtd_ctes(),
+    rate_cte(_MONTH),
+    f"""
+per_shop AS (
+  SELECT year, shop_code,
+         sum(coalesce(trials_activated, 0) + coalesce(direct_orders, 0)) AS pieces,
+         sum(coalesce(sales_units, 0)) AS units, sum(coalesce(sales_value, 0))::DECIMAL(28,2) AS value
+  FROM mtd GROUP BY year, shop_code),
+tgs AS (
+  SELECT code AS shop_code, sum({num('tr_pieces', '0')}) + sum({num('do_pieces', '0')}) AS tgt_pieces,
+         sum({num('sales_u', '0')}) AS tgt_units, sum({num('sales_eur', '0')}) AS tgt_value
+  FROM sales_targets WHERE month = {lit_date(_MONTH)} AND code IS NOT NULL GROUP BY code),
+labels AS (
+  SELECT code AS shop_code, min(upper(region)) AS region FROM shop_regions
+  WHERE region IS NOT NULL AND region <> 'N/A N/A' GROUP BY code),
+j AS (
+  SELECT c.shop_code, l.region, c.pieces, c.units, c.value, t.tgt_pieces, t.tgt_units, t.tgt_value,
+         p.pieces AS py_pieces, p.units AS py_units, p.value AS py_value
+  FROM (SELECT * FROM per_shop WHERE year = 'CY') c
+  LEFT JOIN tgs t ON c.shop_code = t.shop_code
+  LEFT JOIN (SELECT * FROM per_shop WHERE year = 'PY') p ON c.shop_code = p.shop_code
+  LEFT JOIN labels l ON c.shop_code = l.shop_code),
+card AS (""" + "\n  UNION ALL ".join(
+        f"SELECT '{m}' AS metric, shop_code, region, {m}::DOUBLE AS actual, "
+        f"coalesce(tgt_{m}::DOUBLE * (SELECT {r} FROM rate), 0.0) AS forecast, "
+        f"coalesce(py_{m}, 0)::DOUBLE AS prior FROM j"
+        for m, r in (("pieces", "gen"), ("units", "entr"), ("value", "entr"))
+    ) + ")",
+]) + """
+SELECT metric, shop_code, region, actual, forecast, prior,
+       CASE WHEN forecast = 0 THEN 0.0 ELSE (actual - forecast) / forecast * 100 END AS pct_vs_fc,
+       CASE WHEN prior = 0 THEN 0.0 ELSE (actual - prior) / prior * 100 END AS pct_vs_py
+FROM card"""
