@@ -13,6 +13,7 @@ from salescope.functions.labels import money_label
 from salescope.functions.parsing import parse_coordinate
 from salescope.operators.common import sum0
 from salescope.operators.matching import containment_pairs, feature_names
+from salescope.operators.regions import reject_repeated_keys
 
 
 def typed_geocodes(geocodes: DataFrame) -> DataFrame:
@@ -29,12 +30,16 @@ def typed_geocodes(geocodes: DataFrame) -> DataFrame:
     return g.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def attach_coordinates(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Left-join parsed coordinates by shop code (a shop listed twice fans out)."""
+def attach_coordinates(rows: DataFrame, geocodes: DataFrame, validate: bool = False) -> DataFrame:
+    """Left-join parsed coordinates by shop code (a shop listed twice fans out).
+
+    ``validate=True`` makes the job fail instead when a shop is listed twice.
+    """
     g = typed_geocodes(geocodes).select(
         F.col("shop_code").alias("_geo_code"), "latitude", "longitude"
     )
-    return rows.join(g, rows["shop_code"] == g["_geo_code"], "left").drop("_geo_code")
+    out = rows.join(g, rows["shop_code"] == g["_geo_code"], "left").drop("_geo_code")
+    return reject_repeated_keys(out, geocodes, "shop_code", "geocode list") if validate else out
 
 
 def scope_to_province(rows: DataFrame, province: str | None) -> DataFrame:

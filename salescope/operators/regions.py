@@ -23,16 +23,34 @@ def clean_region_labels(shop_regions: DataFrame, col: str = "region",
 
 
 def attach_region(df: DataFrame, shop_regions: DataFrame, key: str = "shop_code",
-                  how: str = "left") -> DataFrame:
+                  how: str = "left", validate: bool = False) -> DataFrame:
     """Join the raw region label on ``key`` = code by plain equality.
 
     A code listed twice gives two rows; with ``how='left'`` unmatched rows
-    keep a NULL region.  The map is small next to the facts, so adaptive
-    execution broadcasts it once its measured size is under the broadcast
-    threshold and keeps a sort-merge join otherwise.
+    keep a NULL region.  ``validate=True`` makes the job fail instead when any
+    code is listed more than once.  The map is small next to the facts, so
+    adaptive execution broadcasts it once its measured size is under the
+    broadcast threshold and keeps a sort-merge join otherwise.
     """
     m = shop_regions.select(F.col("code").alias("_region_code"), "region")
-    return df.join(m, df[key] == m["_region_code"], how).drop("_region_code")
+    out = df.join(m, df[key] == m["_region_code"], how).drop("_region_code")
+    return reject_repeated_keys(out, shop_regions, "code", "region map") if validate else out
+
+
+def reject_repeated_keys(df: DataFrame, dim: DataFrame, key: str, what: str) -> DataFrame:
+    """``df`` unchanged, but evaluating it fails when ``dim`` repeats a key.
+
+    The number of repeated keys is an uncorrelated scalar subquery tested in
+    a filter, so the check runs inside the same plan as the join it guards.
+    """
+    repeated = (
+        dim.where(F.col(key).isNotNull()).groupBy(key).count()
+        .where(F.col("count") > 1).agg(F.count(F.lit(1))).scalar()
+    )
+    ok = F.when(repeated > 0, F.raise_error(F.concat(
+        F.lit(f"{what} lists "), repeated.cast("string"), F.lit(" keys more than once"))
+    )).otherwise(F.lit(True))
+    return df.where(ok)
 
 
 def regions_with_clean_labels(df: DataFrame, shop_regions: DataFrame,

@@ -140,13 +140,21 @@ def write_order_lines(order_lines: DataFrame, table_dir: str, quarantine_dir: st
     return typed
 
 
-def parse_dates(order_lines: DataFrame) -> DataFrame:
-    """The three order-line dates parsed leniently, one row per input row."""
+def parse_dates(order_lines: DataFrame, default=None) -> DataFrame:
+    """The three order-line dates parsed leniently, one row per input row.
+
+    Missing or unparseable dates stay NULL; ``default`` (a date) substitutes a
+    placeholder for them instead, for consumers that cannot hold NULLs.
+    """
+    def parsed(c: str) -> Column:
+        d = parse_date_text(c)
+        return d if default is None else F.coalesce(d, F.lit(default))
+
     return order_lines.select(
         "line_id", "extract_file", "extract_row",
-        parse_date_text("sold_date").alias("sold"),
-        parse_date_text("return_date").alias("returned"),
-        parse_date_text("effective_date").alias("effective"),
+        parsed("sold_date").alias("sold"),
+        parsed("return_date").alias("returned"),
+        parsed("effective_date").alias("effective"),
     )
 
 
