@@ -1,0 +1,179 @@
+"""The one-day card maintained from deltas, without rescanning all lines.
+
+Per order line, the state store keeps the current version's key and its
+contribution to the card (pieces, units and value on the report day and on
+the prior-year day, plus one "line" for the label count).  When a file
+brings a newer version, the stateful step emits the change only: the old
+contribution negated and the new one.  Each micro-batch then sums those
+deltas per region and adds them to a small running table (one row per
+region label) stored per batch id, and the card is recomputed from that
+table.  Work per batch is proportional to the lines that changed, not to all
+lines ever seen; a replayed batch rebuilds its running table from the
+previous batch's, so it is idempotent.
+
+Money is carried as exact cents (BIGINT) through the Python state step.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from salescope.operators import orders as O
+from salescope.operators import scorecard as SC
+from salescope.operators import targets as TG
+from salescope.operators import periods as P
+from salescope.operators.regions import clean_region_labels
+from salescope.sources import schemas
+from salescope.sources.tables import Tables
+
+FIGURES = ["pieces_cy", "units_cy", "cents_cy", "pieces_py", "units_py", "cents_py"]
+
+DELTA_SCHEMA = T.StructType(
+    [T.StructField("shop_code", T.StringType()), T.StructField("lines", T.LongType())]
+    + [T.StructField(f, T.LongType()) for f in FIGURES]
+)
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("v_time", T.StringType()),
+        T.StructField("v_file", T.StringType()),
+        T.StructField("v_row", T.LongType()),
+        T.StructField("shop_code", T.StringType()),
+    ]
+    + [T.StructField(f, T.LongType()) for f in FIGURES]
+)
+
+
+def line_contributions(lines: DataFrame, day: dt.date, prior_day: dt.date) -> DataFrame:
+    """line_id, the version key and the line's contribution on both days."""
+    typed = lines.select("line_id", "modified_at", "extract_file", "extract_row",
+                         *O.typed_columns(O.CARD_COLUMNS))
+    def cents(d: dt.date):
+        return (O.signed_value(d) * 100).cast("bigint")
+
+    return typed.select(
+        "line_id",
+        F.date_format("modified_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("v_time"),
+        F.col("extract_file").alias("v_file"),
+        F.col("extract_row").alias("v_row"),
+        "shop_code",
+        O.trials_on(day).alias("pieces_cy"), O.signed_units(day).alias("units_cy"),
+        cents(day).alias("cents_cy"),
+        O.trials_on(prior_day).alias("pieces_py"), O.signed_units(prior_day).alias("units_py"),
+        cents(prior_day).alias("cents_py"),
+    )
+
+
+def _version_deltas():
+    """The stateful step, built in a function so executors receive it by value."""
+
+    cols = ["shop_code", "lines"] + FIGURES
+    needed = ("v_time", "v_file", "v_row", "shop_code", *FIGURES)
+
+    def step(key, pdfs: Iterator[pd.DataFrame], state):
+        import pandas as _pd
+
+        def clean(v):
+            return None if v is None or v != v else int(v)
+
+        best_k, best = None, None
+        for pdf in pdfs:
+            data = {c: pdf[c].tolist() for c in needed}
+            for i in range(len(pdf)):
+                k = (data["v_time"][i], data["v_file"][i], int(data["v_row"][i]))
+                if best_k is None or k > best_k:
+                    best_k = k
+                    best = [data["shop_code"][i]] + [clean(data[f][i]) for f in FIGURES]
+        if best is None:
+            return
+        old = state.get if state.exists else None
+        if old is not None and (old[0], old[1], old[2]) >= best_k:
+            return
+        out = []
+        if old is not None:
+            out.append([old[3], -1] + [None if v is None else -v for v in old[4:]])
+        out.append([best[0], 1] + best[1:])
+        state.update((*best_k, *best))
+        yield _pd.DataFrame(out, columns=cols, dtype=object)
+
+    return step
+
+
+def _sums_path(base: str, batch_id: int) -> str:
+    return f"{base}/batch={batch_id}"
+
+
+def stream_daily_card(spark: SparkSession, root: str, extracts_dir: str, work_dir: str,
+                      day: dt.date, prior_day: dt.date, max_files: int = 256) -> DataFrame:
+    """Keep the one-day card current from order-line files; return the last card."""
+    day, prior_day = P.as_date(day), P.as_date(prior_day)
+    t = Tables(spark, root)
+    stream = (
+        spark.readStream.schema(schemas.ORDER_LINES)
+        .option("maxFilesPerTrigger", max_files)
+        .option("recursiveFileLookup", "true")
+        .parquet(extracts_dir)
+    )
+    deltas = line_contributions(stream, day, prior_day).groupBy("line_id").applyInPandasWithState(
+        _version_deltas(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    sums_dir = f"{work_dir}/region_sums"
+    card_dir = f"{work_dir}/daily_scorecard"
+    regions = clean_region_labels(t.shop_regions).select(F.col("code").alias("_code"), "region")
+    cy_cut, _ = P.cutoff_scalars(t.shop_days, day)
+    month = P.month_start(day)
+    gen, deliv = TG.pace_rates(TG.cutoff_rates(t.pacing_rates, month, cy_cut), "daily")
+    targets = TG.month_targets(t.sales_targets, month, "daily")
+    sums_schema = T.StructType([T.StructField("region", T.StringType()),
+                                T.StructField("lines", T.LongType())]
+                               + [T.StructField(f, T.LongType()) for f in FIGURES])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        mapped = batch.join(regions, batch["shop_code"] == regions["_code"]).drop("_code", "shop_code")
+        change = mapped.groupBy("region").agg(*[F.sum(c).alias(c) for c in ["lines"] + FIGURES])
+        prev = _sums_path(sums_dir, batch_id - 1)
+        try:
+            before = s.read.schema(sums_schema).parquet(prev)
+        except AnalysisException:
+            # The first batch has no running table before it.
+            before = s.createDataFrame([], sums_schema)
+        running = before.unionByName(change).groupBy("region").agg(
+            *[F.sum(c).alias(c) for c in ["lines"] + FIGURES])
+        running.coalesce(1).write.mode("overwrite").parquet(_sums_path(sums_dir, batch_id))
+        current = s.read.parquet(_sums_path(sums_dir, batch_id)).where(F.col("lines") > 0)
+
+        def side(y: str) -> DataFrame:
+            return current.select(
+                "region",
+                F.coalesce(F.col(f"pieces_{y}"), F.lit(0)).cast("bigint").alias("pieces"),
+                F.coalesce(F.col(f"units_{y}"), F.lit(0)).cast("bigint").alias("units"),
+                (F.coalesce(F.col(f"cents_{y}"), F.lit(0)).cast("decimal(28,0)") / 100)
+                .cast("decimal(28,2)").alias("value"),
+            )
+
+        cy_ready = P.working_day_cutoff(t.shop_days, day).select("cy_cutoff")
+        rate_rows = t.pacing_rates.where(F.col("month") == F.lit(month))
+        if cy_ready.join(rate_rows, F.col("cy_cutoff") == F.col("dia"), "left_semi").limit(1).count() == 0:
+            return
+        aligned = SC.align_scenarios(side("cy"), targets, side("py"))
+        SC.scorecard_rows(aligned, gen, deliv).coalesce(1).write.mode("overwrite").parquet(card_dir)
+
+    q = (
+        deltas.writeStream.outputMode("append")
+        .foreachBatch(on_batch)
+        .option("checkpointLocation", f"{work_dir}/checkpoint_deltas")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return spark.read.parquet(card_dir)

@@ -53,8 +53,11 @@ def test_streaming_cards_equal_batch_cards(spark, scratch_dir):
     t = Tables(spark, root)
     _write_files(t.order_lines, "extract_file", f"{scratch_dir}/ol")
     _write_files(t.shop_days, "src_file", f"{scratch_dir}/sd")
+    batch_card = _rows(scorecards.daily_scorecard(spark, root))
     daily = SS.streaming_daily_scorecard(spark, root, f"{scratch_dir}/ol", f"{scratch_dir}/w1", max_files=256)
-    assert _rows(daily) == _rows(scorecards.daily_scorecard(spark, root))
+    assert _rows(daily) == batch_card
+    full = SS.streaming_daily_scorecard_full(spark, root, f"{scratch_dir}/ol", f"{scratch_dir}/w3", max_files=256)
+    assert _rows(full) == batch_card
     mtd = SS.streaming_mtd_scorecard(spark, root, f"{scratch_dir}/sd", f"{scratch_dir}/w2", max_files=16)
     assert _rows(mtd) == _rows(scorecards.mtd_scorecard(spark, root))
 
