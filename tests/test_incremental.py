@@ -90,3 +90,19 @@ def test_ingest_rerun_leaves_table_unchanged(spark, scratch_dir):
     stored = spark.read.parquet(f"{scratch_dir}/ol")
     assert stored.count() == typed.count()
     assert spark.read.parquet(f"{scratch_dir}/olq").where(F.col("shop_code").isNotNull()).count() == 0
+
+
+def test_delta_card_survives_restart_late_and_repeated_files(spark, scratch_dir):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = Tables(spark, root).order_lines
+    files = sorted(r.extract_file for r in lines.select("extract_file").distinct().collect())
+    first, second = files[: len(files) // 2], files[len(files) // 2:]
+    incoming, work = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "work")
+    # Newer files first, then the older ones late, then one file again.
+    _write_files(lines.where(F.col("extract_file").isin(second)), "extract_file", f"{incoming}/a")
+    SS.streaming_daily_scorecard(spark, root, incoming, work, max_files=64)
+    _write_files(lines.where(F.col("extract_file").isin(first)), "extract_file", f"{incoming}/b")
+    SS.streaming_daily_scorecard(spark, root, incoming, work, max_files=64)
+    _write_files(lines.where(F.col("extract_file") == second[0]), "extract_file", f"{incoming}/c")
+    card = SS.streaming_daily_scorecard(spark, root, incoming, work, max_files=64)
+    assert _rows(card) == _rows(scorecards.daily_scorecard(spark, root))
