@@ -65,9 +65,9 @@ def containment_pairs(data: DataFrame, data_key: str, ref: DataFrame, ref_key: s
     equi-joins on generated substrings, no theta or cross join:
 
     - ref key inside data key: substrings of each data key, only up to the
-      longest ref key (a scalar over the small reference side), joined to the
+      longest ref key (a scalar over the small lookup side), joined to the
       ref keys;
-    - data key inside ref key: all substrings of each ref key (reference
+    - data key inside ref key: all substrings of each ref key (lookup
       names are short), joined to the data keys.
 
     A pair may be listed more than once; callers reduce pairs with a minimum

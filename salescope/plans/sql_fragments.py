@@ -1,6 +1,6 @@
 """DuckDB SQL fragments used to state what the jobs return.
 
-The reference statements in ``*_sql.py`` beside each plan module are built
+The DuckDB statements in ``*_sql.py`` beside each plan module are built
 from these pieces; each fragment is written for the default report
 parameters of :mod:`salescope.plans.defaults`.  Tables are referenced by
 their extract names (shop_days, order_lines, ...).
