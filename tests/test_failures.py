@@ -45,3 +45,15 @@ def test_duplicate_key_check_modes(spark, caplog):
     with caplog.at_level("WARNING"):
         Q.enforce_empty(report, "repeated dimension keys", "warn")
     assert "repeated dimension keys" in caplog.text
+
+
+def test_calendar_reproduces_extract_working_days(spark):
+    from salescope.plans import drilldown
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    cal = drilldown.working_day_calendar(spark, root).select(
+        "date", F.col("working_day").alias("wd"), F.col("iso_week").alias("wk"))
+    rows = Tables(spark, root).shop_days.where(F.col("working_day").isNotNull())
+    j = rows.join(cal, "date")
+    assert j.count() == rows.count()
+    assert j.where((F.col("working_day") != F.col("wd")) | (F.col("iso_week") != F.col("wk"))).count() == 0
