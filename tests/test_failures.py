@@ -57,3 +57,14 @@ def test_calendar_reproduces_extract_working_days(spark):
     j = rows.join(cal, "date")
     assert j.count() == rows.count()
     assert j.where((F.col("working_day") != F.col("wd")) | (F.col("iso_week") != F.col("wk"))).count() == 0
+
+
+def test_daily_history_covers_every_day_once(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    skipped = {r.day for r in batch.daily_scorecard_skipped_days(spark, root).collect()}
+    cards = batch.daily_scorecard_all_days(spark, root)
+    reported = {r.day for r in cards.select("day").distinct().collect()}
+    month = {dt.date(2024, 9, 1) + dt.timedelta(days=i) for i in range(30)}
+    assert reported | skipped == month and not (reported & skipped)
+    totals = cards.where("is_total").groupBy("day").count().collect()
+    assert all(r["count"] == 3 for r in totals) and len(totals) == len(reported)
