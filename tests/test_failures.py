@@ -68,3 +68,13 @@ def test_daily_history_covers_every_day_once(spark):
     assert reported | skipped == month and not (reported & skipped)
     totals = cards.where("is_total").groupBy("day").count().collect()
     assert all(r["count"] == 3 for r in totals) and len(totals) == len(reported)
+
+
+def test_month_end_history_covers_every_month_once(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    skipped = {r.month for r in batch.mtd_scorecard_skipped_months(spark, root).collect()}
+    cards = batch.mtd_scorecard_by_month(spark, root)
+    reported = {r.month for r in cards.select("month").distinct().collect()}
+    months = {dt.date(2024, m, 1) for m in range(1, 13)}
+    assert reported | skipped == months and not (reported & skipped)
+    assert cards.where("is_total").count() == 3 * len(reported)
