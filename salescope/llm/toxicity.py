@@ -26,7 +26,11 @@ from salescope.llm.statistics import statistics
 #: Texts with at least this score count as toxic.
 LIMIT = 0.3
 #: Toxic texts that a lexicon entry occurs in at least, their least share, and most entries.
-LEAST_TEXTS, LEAST_SHARE, MOST_ENTRIES = 5, 0.9, 5000
+LEAST_TEXTS, LEAST_SHARE, MOST_ENTRIES = 4, 0.9, 5000
+#: Parts into which the labelled texts fall.
+PARTS = 4
+#: Letters of the word beginnings that the lexicon may hold besides whole words.
+BEGINNINGS = range(4, 9)
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
     "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted vosotros".split()
@@ -39,14 +43,14 @@ _MIXED = re.compile(r"(?<!\w)(?=\w*[^\W\d_])[\w@$]*[013457@$][\w@$]*")
 
 
 def learned_lexicon(texts: DataFrame) -> frozenset[str]:
-    """Words, and word beginnings of four and five letters, found almost only in toxic texts.
+    """Words, and beginnings of words, found almost only in toxic texts.
 
     Beginnings catch inflected and compound forms.
     """
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))))
     entries = (
         texts.select("doc_id", "label", word.alias("word"))
-        .select("doc_id", "label", F.explode(F.array("word", F.substring("word", 1, 4), F.substring("word", 1, 5))).alias("entry"))
+        .select("doc_id", "label", F.explode(F.array("word", *(F.substring("word", 1, n) for n in BEGINNINGS))).alias("entry"))
         .where(F.length("entry") >= 4)
         .distinct()
         .groupBy("entry")
@@ -60,9 +64,10 @@ def learned_lexicon(texts: DataFrame) -> frozenset[str]:
 
 def toxicity_features(texts: list[str | None], lexicon: frozenset[str]) -> np.ndarray:
     """One row of features for each text; null counts as empty."""
+    heads = {entry[: BEGINNINGS[0]] for entry in lexicon}
 
     def listed(word: str) -> bool:
-        return word[:4] in lexicon or word[:5] in lexicon or word in lexicon
+        return word[: BEGINNINGS[0]] in heads and (word in lexicon or any(word[:n] in lexicon for n in BEGINNINGS))
 
     own = np.zeros((len(texts), 6))
     for row, text in zip(own, texts):
@@ -105,20 +110,25 @@ def _margin(docs: DataFrame, trees: GBTClassificationModel) -> DataFrame:
 def fitted(texts: DataFrame) -> ToxicityModel | None:
     """A model learned from (doc_id, text, label); nothing if a class has too few texts.
 
-    The lexicon, the trees and the calibration each learn from texts of their own.
+    Features of a text that the trees learn from come from a lexicon of the other parts'
+    texts, since its own words would seem to tell more than they do. The last part is left
+    to the calibration.
     """
-    share = unit_interval(F.lit("part"), "doc_id")
-    texts = written(texts.withColumn("part", F.when(share < 0.4, 0).when(share < 0.8, 1).otherwise(2)))
+    part = F.floor(unit_interval(F.lit("part"), "doc_id") * PARTS)
+    texts = written(texts.withColumn("part", part))
     classes = texts.groupBy("part").agg(F.min("label").alias("low"), F.max("label").alias("high")).collect()
-    if sum(row["low"] < row["high"] for row in classes) < 3:
+    if sum(row["low"] < row["high"] for row in classes) < PARTS:
         return None
-    lexicon = learned_lexicon(texts.where("part = 0"))
-    rows = written(texts.where("part > 0").select("part", "label", _features(F.col("text"), lexicon).alias("_features")))
-    trees = GBTClassifier(featuresCol="_features", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(
-        rows.where("part = 1").coalesce(4)
-    )
-    calibration = IsotonicRegression(featuresCol="_margin").fit(_margin(rows.where("part = 2"), trees).coalesce(4))
-    return ToxicityModel(lexicon, trees, calibration)
+    rows = None
+    for k in range(PARTS):
+        others = learned_lexicon(texts.where(F.col("part") != k))
+        own = texts.where(F.col("part") == k).select("part", "label", _features(F.col("text"), others).alias("_features"))
+        rows = own if rows is None else rows.union(own)
+    rows = written(rows).coalesce(4)
+    last = F.col("part") == PARTS - 1
+    trees = GBTClassifier(featuresCol="_features", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where(~last))
+    calibration = IsotonicRegression(featuresCol="_margin").fit(_margin(rows.where(last), trees))
+    return ToxicityModel(learned_lexicon(texts), trees, calibration)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
