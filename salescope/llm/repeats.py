@@ -209,8 +209,12 @@ def _counted_apart(pieces: DataFrame, length: int, keep_first: bool) -> DataFram
     return found.select(*_PLACE, F.col("first").alias("start"), (F.col("first") + length).alias("end"))
 
 
-def _cut(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+def _cut(data: pd.Series, starts: pd.Series, ends: pd.Series, whole_characters: bool) -> pd.DataFrame:
     """Each text without its spans, the bytes removed and the number of runs removed."""
+
+    def inside(text: bytes, at: int) -> bool:
+        return at < len(text) and text[at] & 0xC0 == 0x80
+
     rows = []
     for text, start, end in zip(data, starts, ends):
         if start is None or not len(start):
@@ -220,13 +224,20 @@ def _cut(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         start, end = np.asarray(start)[order], np.maximum.accumulate(np.asarray(end)[order])
         new = np.r_[True, start[1:] > end[:-1]]
         start, end = start[new], end[np.r_[new[1:], True]]
+        if whole_characters:  # a shared passage may begin or end within a character
+            start = np.array([next(i for i in range(a, a + 4) if not inside(text, i)) for a in start])
+            end = np.array([next(i for i in range(b, b - 4, -1) if not inside(text, i)) for b in end])
         borders = zip([0, *end], [*start, len(text)])
         rows.append((b"".join(text[a:b] for a, b in borders), int((end - start).sum()), len(start)))
     return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
 
 def without_repeats(
-    docs: DataFrame, length: int = LENGTH, keep_first: bool = True, text: str = "text"
+    docs: DataFrame,
+    length: int = LENGTH,
+    keep_first: bool = True,
+    whole_characters: bool = False,
+    text: str = "text",
 ) -> DataFrame:
     """Adds to ``docs`` what is left of each whole text without repeated passages.
 
@@ -236,7 +247,11 @@ def without_repeats(
     place, stays; rows that repeat both id and text then count as one document. Without it
     every copy goes, repeated rows included. A null text counts as empty.
     """
-    cut = F.pandas_udf(_cut, "kept binary, n_removed long, n_spans long")
+
+    @F.pandas_udf("kept binary, n_removed long, n_spans long")
+    def cut(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return _cut(data, starts, ends, whole_characters)
+
     data = F.coalesce(F.encode(F.col(text), "UTF-8"), F.lit(b""))
     keyed = docs.select("*", data.alias("data"), F.xxhash64(data).alias("text_hash"))
     spans = (
