@@ -30,7 +30,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Longer pieces are merged one by one with a heap: a matrix would take quadratic time.
 WIDEST = 256
 #: Pieces remembered by a Python worker, and characters split before new ones are encoded.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 CHARACTERS = 1 << 20
 
 _NONE = np.int32(np.iinfo(np.int32).max)
@@ -41,9 +41,6 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.tokens: list[bytes] = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [
             (left << 32 | right, rank)
@@ -237,10 +234,11 @@ def encoded(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
 
 def decoded(docs: DataFrame, ranks_file: str, ids: str = "ids") -> DataFrame:
     """Adds ``decoded``, the bytes that the token ids stand for; empty without ids."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    tokens = {rank: token for token, rank in read_ranks(ranks_file).items()}
+    known = docs.sparkSession.sparkContext.broadcast(tokens)
 
     def data(rows: pa.Array) -> pa.Array:
-        token = _encoder(ranks).vocabulary.tokens.__getitem__
+        token = known.value.__getitem__
         return pa.array((b"".join(map(token, row or ())) for row in rows.to_pylist()), pa.binary())
 
     return docs.withColumn("decoded", F.arrow_udf(data, "binary")(F.col(ids)))

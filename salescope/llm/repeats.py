@@ -25,7 +25,7 @@ from salescope.llm.shared import written
 
 LENGTH = 400
 #: Bytes that one suffix array covers, unless one anchor has more surroundings.
-ARRAY_BYTES = 1 << 21
+ARRAY_BYTES = 1 << 20
 #: Surroundings of one anchor from which on each of their windows is counted by itself.
 CROWD = 8192
 

@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.shared import connected, written
@@ -189,11 +189,22 @@ def without_near_duplicates(
     It is the row with the smallest ``doc_id``; among repeated rows, any one of them. Rows
     without words all have fingerprint zero and count as copies of each other.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    marked = with_component(written(with_fingerprint(numbered, words)), max_bits)
-    order = F.struct(F.isnull("doc_id"), F.col("doc_id"), F.col("_row"))
-    first = marked.groupBy("component").agg(F.min(order)["_row"].alias("_row")).select("_row")
-    return marked.join(first, "_row", "left_semi").select(docs.columns)
+    keyed = docs.withColumn("_hash", F.xxhash64("text"))
+    marked = with_component(written(with_fingerprint(keyed, words).select("doc_id", "_hash", "fingerprint")), max_bits)
+    order = F.struct(F.isnull("doc_id"), "doc_id", "_hash", "rows")
+    first = written(
+        marked.groupBy("component", "doc_id", "_hash")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("component")
+        .agg(F.min(order).alias("first"))
+        .select(F.col("first.doc_id").alias("_id"), F.col("first._hash").alias("_first"), "first.rows")
+    )
+    kept = keyed.join(first, keyed["doc_id"].eqNullSafe(first["_id"]) & (keyed["_hash"] == first["_first"]))
+    if first.where("rows > 1").isEmpty():
+        return kept.select(docs.columns)
+    number = F.row_number().over(Window.partitionBy("_id", "_first").orderBy("_id"))
+    repeated = kept.where("rows > 1").withColumn("_number", number).where("_number = 1")
+    return kept.where("rows = 1").select(docs.columns).union(repeated.select(docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

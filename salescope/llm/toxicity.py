@@ -42,24 +42,29 @@ _WORD = re.compile(r"[^\W\d_]+")
 _MIXED = re.compile(r"(?<!\w)(?=\w*[^\W\d_])[\w@$]*[013457@$][\w@$]*")
 
 
-def learned_lexicon(texts: DataFrame) -> frozenset[str]:
+def learned_lexicons(texts: DataFrame) -> list[frozenset[str]]:
     """Words, and beginnings of words, found almost only in toxic texts.
 
-    Beginnings catch inflected and compound forms.
+    Beginnings catch inflected and compound forms. The first lexicons leave out the texts of
+    one ``part`` each, in order; the last one is learned from all.
     """
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))))
-    entries = (
-        texts.select("doc_id", "label", word.alias("word"))
-        .select("doc_id", "label", F.explode(F.array("word", *(F.substring("word", 1, n) for n in BEGINNINGS))).alias("entry"))
-        .where(F.length("entry") >= 4)
-        .distinct()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
+    beginnings = (F.transform(words, lambda w, n=n: F.substring(w, 1, n)) for n in BEGINNINGS)
+    entries = F.filter(F.array_distinct(F.concat(words, *beginnings)), lambda e: F.length(e) >= BEGINNINGS[0])
+    left_out = [*range(PARTS), -1]
+    toxic = [F.sum(F.when(F.col("part") != k, F.col("label"))) for k in left_out]
+    every = [F.count(F.when(F.col("part") != k, 1)) for k in left_out]
+    listed = [(t >= LEAST_TEXTS) & (t >= LEAST_SHARE * n) for t, n in zip(toxic, every)]
+    found = (
+        texts.select("part", "label", F.explode(entries).alias("entry"))
         .groupBy("entry")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-        .where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * F.col("all")))
+        .agg(toxic[-1].alias("toxic"), F.array(*listed).alias("listed"))
+        .where(F.exists("listed", lambda x: x))
         .orderBy(F.desc("toxic"), "entry")
         .limit(MOST_ENTRIES)
+        .collect()
     )
-    return frozenset(row["entry"] for row in entries.collect())
+    return [frozenset(row["entry"] for row in found if row["listed"][i]) for i in range(len(left_out))]
 
 
 def toxicity_features(texts: list[str | None], lexicon: frozenset[str]) -> np.ndarray:
@@ -119,16 +124,15 @@ def fitted(texts: DataFrame) -> ToxicityModel | None:
     classes = texts.groupBy("part").agg(F.min("label").alias("low"), F.max("label").alias("high")).collect()
     if sum(row["low"] < row["high"] for row in classes) < PARTS:
         return None
-    rows = None
-    for k in range(PARTS):
-        others = learned_lexicon(texts.where(F.col("part") != k))
+    rows, lexicons = None, learned_lexicons(texts)
+    for k, others in enumerate(lexicons[:-1]):
         own = texts.where(F.col("part") == k).select("part", "label", _features(F.col("text"), others).alias("_features"))
         rows = own if rows is None else rows.union(own)
     rows = written(rows).coalesce(4)
     last = F.col("part") == PARTS - 1
     trees = GBTClassifier(featuresCol="_features", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where(~last))
     calibration = IsotonicRegression(featuresCol="_margin").fit(_margin(rows.where(last), trees))
-    return ToxicityModel(learned_lexicon(texts), trees, calibration)
+    return ToxicityModel(lexicons[-1], trees, calibration)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
