@@ -46,8 +46,8 @@ def sharded(docs: DataFrame, key: list[str], shards: int = SHARDS, load: str | N
 
     ``key`` names the columns whose values place a row on the ring; nulls are values like
     any other, and rows that repeat a key start from the same place. Shards hold equal
-    numbers of rows, at most one apart, or equal sums of the positive long column ``load``,
-    apart by less than one row's load. Pass narrow rows: they are stored once per round,
+    numbers of rows, at most one apart, or equal shares of the positive long column ``load``:
+    none exceeds its share by a whole row, and one may lack the others' excess. Pass narrow rows: they are stored once per round,
     and each round but the last fills a shard, so there are at most ``shards`` of them.
     """
     weight = F.col(load) if load else F.lit(1).cast("long")
