@@ -135,12 +135,12 @@ def _best_in_chunk_udf():
 
 
 def feature_chunks(features: DataFrame, chunk: int = FEATURE_CHUNK) -> DataFrame:
-    """Features grouped into rows of at most ``chunk`` (positions are unique)."""
-    f = feature_names(features)
-    return f.groupBy(F.floor(F.col("feature_pos") / chunk).alias("chunk")).agg(
-        F.collect_list("lname").alias("names"),
-        F.collect_list("feature_pos").alias("positions"),
+    """Named features grouped into rows of at most ``chunk`` (positions are unique)."""
+    f = feature_names(features).where(F.col("lname").isNotNull())
+    grouped = f.groupBy(F.floor(F.col("feature_pos") / chunk).alias("chunk")).agg(
+        F.collect_list(F.struct("lname", "feature_pos")).alias("f")
     )
+    return grouped.select("chunk", F.col("f.lname").alias("names"), F.col("f.feature_pos").alias("positions"))
 
 
 def best_similarity(texts: DataFrame, features: DataFrame,

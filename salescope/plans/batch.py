@@ -43,7 +43,7 @@ def write_daily_scorecard_all_days(spark: SparkSession, root: str, out_dir: str,
     """Store the cards partitioned by day and the skipped days beside them."""
     cards, skipped = _daily(spark, root, month)
     _store(cards, out_dir, "day")
-    skipped.write.mode("overwrite").parquet(skipped_dir)
+    _store(skipped.withColumn("month", F.trunc("day", "MM")), skipped_dir, "month")
 
 
 def _monthly(spark: SparkSession, root: str, year: int) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +68,7 @@ def write_mtd_scorecard_by_month(spark: SparkSession, root: str, out_dir: str,
                                  skipped_dir: str, year: int = defaults.REPORT_YEAR) -> None:
     cards, skipped = _monthly(spark, root, year)
     _store(cards, out_dir, "month")
-    skipped.write.mode("overwrite").parquet(skipped_dir)
+    _store(skipped.withColumn("year", F.year("month")), skipped_dir, "year")
 
 
 def _store(df: DataFrame, path: str, partition: str) -> None:

@@ -155,7 +155,10 @@ def reconcile_join(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> Data
 # --------------------------------------------------------------------- KPIs
 
 def _scoped(spark: SparkSession, root: str, as_of, province) -> DataFrame:
-    return G.scope_to_province(cy_rows_resolved(Tables(spark, root), as_of), province)
+    t = Tables(spark, root)
+    if province is None:
+        return P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY")
+    return G.scope_to_province(cy_rows_resolved(t, as_of), province)
 
 
 def _kpi_aggs() -> list:
@@ -181,10 +184,12 @@ def kpi_totals(spark: SparkSession, root: str, as_of=defaults.AS_OF,
     return _scoped(spark, root, as_of, province).agg(*_kpi_aggs())
 
 
-def _scoped_changes(spark: SparkSession, root: str, as_of, province) -> DataFrame:
+def _scoped_changes(spark: SparkSession, root: str, as_of, province, resolved: bool = False) -> DataFrame:
+    """Rows of one province, or of all; only with ``resolved`` do the latter tell theirs."""
     t = Tables(spark, root)
     mtd = P.month_to_date(t.shop_days, as_of)
-    rows = cy_rows_resolved(t, as_of)
+    names = resolved or province is not None
+    rows = cy_rows_resolved(t, as_of) if names else P.mtd_year(mtd, "CY")
     with_changes = Y.attach_changes(rows, Y.pair_shop_weeks(mtd))
     return G.scope_to_province(with_changes, province)
 
@@ -216,7 +221,7 @@ def kpi_panel(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 
 def kpi_panel_by_province(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """The KPI panel of every resolved province plus the national panel."""
-    rows = _scoped_changes(spark, root, as_of, None)
+    rows = _scoped_changes(spark, root, as_of, None, resolved=True)
     per = rows.where(F.col("resolved").isNotNull()).groupBy("resolved").agg(
         *_kpi_aggs(), *_mean_aggs()
     )

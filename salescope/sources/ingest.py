@@ -107,10 +107,14 @@ def ingest_shop_days(shop_days: DataFrame) -> DataFrame:
 
 
 def write_shop_days(shop_days: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Ingest and store: the table partitioned by month, flagged rows aside."""
+    """Ingest and store: the table partitioned by month, flagged rows aside.
+
+    Each source file has partitions of its own in a month, so that a file with late rows
+    adds to the month, and loading a file again replaces what it brought before.
+    """
     typed = ingest_shop_days(shop_days)
-    _overwrite_partitions(typed, table_dir, ["month"])
-    _overwrite_partitions(typed.where("quarantined"), quarantine_dir, ["month"])
+    _overwrite_partitions(typed, table_dir, ["month", "src_file"])
+    _overwrite_partitions(typed.where("quarantined"), quarantine_dir, ["month", "src_file"])
     return typed
 
 
@@ -133,10 +137,11 @@ def ingest_order_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_order_lines(order_lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Ingest and store by extract date and file; lines without a shop go aside."""
     typed, quarantine = ingest_order_lines(order_lines)
-    _overwrite_partitions(typed, table_dir, ["extract_date"])
+    _overwrite_partitions(typed, table_dir, ["extract_date", "extract_file"])
     _overwrite_partitions(quarantine.withColumn("extract_date", O.extract_date()),
-                          quarantine_dir, ["extract_date"])
+                          quarantine_dir, ["extract_date", "extract_file"])
     return typed
 
 

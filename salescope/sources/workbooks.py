@@ -57,8 +57,8 @@ def _decoder(sheet: str, header_row: int, columns: list[str]):
             return v.text
 
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
+                out = []
                 z = zipfile.ZipFile(io.BytesIO(content))
                 wb = ET.fromstring(z.read("xl/workbook.xml"))
                 rid = None
@@ -66,7 +66,7 @@ def _decoder(sheet: str, header_row: int, columns: list[str]):
                     if s.get("name") == sheet:
                         rid = s.get(f"{{{ns['r']}}}id")
                 if rid is None:
-                    continue
+                    raise ValueError(f"{path} has no sheet {sheet!r}")
                 rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
                 target = next(r.get("Target") for r in rels.iter(f"{{{ns['p']}}}Relationship")
                               if r.get("Id") == rid)
@@ -94,7 +94,7 @@ def _decoder(sheet: str, header_row: int, columns: list[str]):
                     rec["src_file"] = file_name
                     rec["src_row"] = r
                     out.append(rec)
-            yield pd.DataFrame(out, columns=[*columns, "src_file", "src_row"])
+                yield pd.DataFrame(out, columns=[*columns, "src_file", "src_row"])
 
     return decode
 
