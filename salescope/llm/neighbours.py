@@ -31,10 +31,10 @@ ROWS, QUERIES = 32_768, 8_192
 def _neighbour_graph(x: np.ndarray, count: int) -> np.ndarray:
     """For each row its ``count`` nearest other rows."""
     nearest = []
-    for at in range(0, len(x), 1000):
-        near = x[at : at + 1000] @ x.T
+    for at in range(0, len(x), 200):
+        near = x[at : at + 200] @ x.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        nearest.append(np.argpartition(-near, count, axis=1)[:, :count])
+        nearest.append(np.argpartition(near, -count, axis=1)[:, -count:].copy())
     return np.concatenate(nearest)
 
 
