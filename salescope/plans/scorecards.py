@@ -21,6 +21,7 @@ from salescope.operators import orders as O
 from salescope.operators import periods as P
 from salescope.operators import scorecard as SC
 from salescope.operators import targets as TG
+from salescope.operators.common import sum0
 from salescope.operators.regions import clean_region_labels, regions_with_clean_labels
 from salescope.plans import defaults
 from salescope.sources.tables import Tables
@@ -179,28 +180,18 @@ def daily_frames(spark: SparkSession, root: str, day=defaults.DAY,
         current = O.current_order_lines(t.order_lines, O.CARD_COLUMNS, with_versions=False)
     lines = O.day_figures(current, day, prior_day)
     mapped = regions_with_clean_labels(lines, t.shop_regions)
-    sums = mapped.groupBy("region").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
-          ["pieces_cy", "units_cy", "value_cy", "pieces_py", "units_py", "value_py"]]
-    )
-    actual = sums.select(
-        "region",
-        F.col("pieces_cy").cast("bigint").alias("pieces"),
-        F.col("units_cy").cast("bigint").alias("units"),
-        F.col("value_cy").cast("decimal(28,2)").alias("value"),
-    )
-    prior = sums.select(
-        "region",
-        F.col("pieces_py").cast("bigint").alias("pieces"),
-        F.col("units_py").cast("bigint").alias("units"),
-        F.col("value_py").cast("decimal(28,2)").alias("value"),
+    types = {"pieces": "bigint", "units": "bigint", "value": "decimal(28,2)"}
+    # both years come from the same sums, so only the targets are joined
+    sums = mapped.where(F.col("region").isNotNull()).groupBy("region").agg(
+        *[sum0(f"{m}_{year}").cast(kind).alias(f"{side}_{m}")
+          for side, year in (("act", "cy"), ("py", "py")) for m, kind in types.items()]
     )
     cy_cut, _ = P.cutoff_scalars(t.shop_days, day)
     month = P.month_start(day)
     rates = TG.cutoff_rates(t.pacing_rates, month, cy_cut)
     gen, deliv = TG.pace_rates(rates, "daily")
     targets = TG.month_targets(t.sales_targets, month, "daily")
-    aligned = SC.align_scenarios(actual, targets, prior)
+    aligned = sums.join(targets, "region", "left")
     return {"aligned": aligned, "gen": gen, "deliv": deliv, "lines": lines}
 
 

@@ -48,3 +48,9 @@ def test_python_only_for_the_similarity_score(spark, root):
     assert "ArrowEvalPython" in plan
     assert not any(n in plan for n in ("BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"))
     assert not any(n in _plan(scorecards.daily_scorecard(spark, root)) for n in PYTHON_NODES)
+
+
+def test_daily_card_takes_both_years_from_the_same_sums(spark, root):
+    plan = _plan(scorecards.daily_scorecard(spark, root))
+    scans = [ln for ln in plan.splitlines() if "Location" in ln and "order_lines" in ln]
+    assert len(scans) == 2  # one for the regions and one for the Total rows
