@@ -81,25 +81,30 @@ class Vocabulary:
             open_ = open_[~hit & (self._keys[at] != -1)]
         return found
 
-    def encode(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece."""
-        out: list[np.ndarray | None] = [None] * len(pieces)
+    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces, one after the other, and how many each piece has."""
+        whole: dict[int, int] = {}
         widths: dict[int, list[int]] = {}
+        found = []  # (pieces, ids of each, ids)
         for i, piece in enumerate(pieces):
             if (rank := self.ranks.get(piece)) is not None:
-                out[i] = np.array([rank], np.int32)
+                whole[i] = rank
             elif len(piece) > WIDEST:
-                out[i] = self._encode_long(piece)
+                ids = self._encode_long(piece)
+                found.append((np.array([i]), np.array([len(ids)]), ids))
             else:
                 widths.setdefault((len(piece) + 3) // 4 * 4, []).append(i)
+        found.append((np.array([*whole], np.int64), np.ones(len(whole), np.int64), np.array([*whole.values()], np.int32)))
         for width, members in widths.items():
             for at in range(0, len(members), 1 << 16):
                 part = members[at : at + (1 << 16)]
-                for i, ids in zip(part, self._encode_matrix([pieces[i] for i in part], width)):
-                    out[i] = ids
-        return out
+                for rows, count, ids in self._encode_matrix([pieces[i] for i in part], width):
+                    found.append((np.array(part)[rows], count, ids))
+        place, count, ids = map(np.concatenate, zip(*found))
+        order = np.argsort(place)
+        return _gathered(ids, (np.cumsum(count) - count)[order], count[order]), count[order]
 
-    def _encode_matrix(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
+    def _encode_matrix(self, pieces: list[bytes], width: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         length = np.array([len(p) for p in pieces])
         # one column more than any piece needs: the rows keep an empty place at their end
         data = np.frombuffer(b"".join(p.ljust(width + 1, b"\0") for p in pieces), np.uint8)
@@ -108,13 +113,14 @@ class Vocabulary:
         pairs = np.full(ids.shape, _NONE, np.int32)
         real = ids[:, 1:] >= 0
         pairs[:, :-1][real] = self.merged(ids[:, :-1][real], ids[:, 1:][real])
-        out, rows = [None] * len(pieces), np.arange(len(pieces))
+        out, rows = [], np.arange(len(pieces))
         while len(rows):
             at = pairs.argmin(axis=1)
             best = pairs[np.arange(len(rows)), at]
             done = best == _NONE
-            for row, tokens in zip(rows[done], ids[done]):
-                out[row] = tokens[tokens >= 0]
+            if done.any():
+                real = ids[done] >= 0
+                out.append((rows[done], real.sum(axis=1), ids[done][real]))
             rows, at, best, ids, pairs = (x[~done] for x in (rows, at, best, ids, pairs))
             line = np.arange(len(rows))
             ids[line, at] = best
@@ -157,6 +163,12 @@ class Vocabulary:
         return np.array([self.ranks[p] for p in parts if p is not None], np.int32)
 
 
+def _gathered(ids: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The runs of ``ids`` that start at ``begin``, one after the other."""
+    shift = np.repeat(begin - (np.cumsum(count) - count), count)
+    return ids[np.arange(len(shift)) + shift]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token ranks of a file with one base64 token and its rank per line."""
     with open(path, "rb") as lines:
@@ -179,11 +191,10 @@ class Encoder:
         new = [p for p in pieces if p not in self.known]
         if not new:
             return
-        encoded = self.vocabulary.encode([p.encode() for p in new])
+        ids, count = self.vocabulary.encode([p.encode() for p in new])
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        ends = np.cumsum([len(x) for x in encoded]) + self.ends[-1]
-        self.ids = np.concatenate([self.ids, *encoded])
-        self.ends = np.r_[self.ends, ends]
+        self.ids = np.r_[self.ids, ids]
+        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(count)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         out: list[np.ndarray] = []
@@ -199,9 +210,7 @@ class Encoder:
             self._learn(set().union(*waiting))
             for pieces in waiting:
                 at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-                begin, count = self.ends[at], self.ends[at + 1] - self.ends[at]
-                shift = np.repeat(begin - (np.cumsum(count) - count), count)
-                out.append(self.ids[np.arange(len(shift)) + shift])
+                out.append(_gathered(self.ids, self.ends[at], self.ends[at + 1] - self.ends[at]))
             waiting, size = [], 0
         return out
 
@@ -229,17 +238,24 @@ def encoded(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
         flat = np.concatenate([np.zeros(0, np.int32), *found])
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
-    return docs.withColumn("ids", F.arrow_udf(ids, "array<int>")(F.col(text)))
+    # a deterministic function would run again for each further column that reads the ids
+    return docs.withColumn("ids", F.arrow_udf(ids, "array<int>").asNondeterministic()(F.col(text)))
 
 
 def decoded(docs: DataFrame, ranks_file: str, ids: str = "ids") -> DataFrame:
     """Adds ``decoded``, the bytes that the token ids stand for; empty without ids."""
     tokens = {rank: token for token, rank in read_ranks(ranks_file).items()}
-    known = docs.sparkSession.sparkContext.broadcast(tokens)
+    known = docs.sparkSession.sparkContext.broadcast(list(map(tokens.get, range(max(tokens) + 1))))
 
     def data(rows: pa.Array) -> pa.Array:
-        token = known.value.__getitem__
-        return pa.array((b"".join(map(token, row or ())) for row in rows.to_pylist()), pa.binary())
+        found = pa.array(known.value, pa.binary()).take(rows.flatten())
+        if found.null_count:
+            raise ValueError("a token id has no entry in the ranks")
+        # the tokens lie one after the other, so a text ends where its last token does
+        _, ends, joined = found.buffers()
+        last = np.cumsum([0, *rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)])
+        ends = np.frombuffer(ends, np.int32)[last] if len(found) else last.astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), joined])
 
     return docs.withColumn("decoded", F.arrow_udf(data, "binary")(F.col(ids)))
 
