@@ -57,6 +57,14 @@ def source_targets(
     )
 
 
+def measured(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """Adds to ``docs`` all that the mix needs to know of the texts: words, key and a hash."""
+    key = -F.log(unit_interval(F.lit(seed), "doc_id", "text")) / quality_weight(F.col("text"))
+    return docs.select(
+        "*", word_count(F.col("text")).alias("size"), key.alias("_key"), F.xxhash64("text").alias("_text_hash")
+    )
+
+
 def mixed(
     docs: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,
@@ -71,20 +79,24 @@ def mixed(
     part, so that each source meets its target to the word. Null texts have no words, a null
     source is a source of its own, and the draw depends on ids, texts and the seed only.
     """
-    sized = docs.withColumn("size", word_count(F.col("text"))).withColumn(
-        "_key", -F.log(unit_interval(F.lit(seed), "doc_id", "text")) / quality_weight(F.col("text"))
-    )
+    return drawn(measured(docs, seed), weights, share, epochs)
+
+
+def drawn(
+    sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, epochs: int = MOST_EPOCHS
+) -> DataFrame:
+    """The same mix from ``measured`` rows, which need not hold the texts any more."""
     sources = written(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, epochs))
     placed = sized.join(
         sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))
     )
-    order = [F.col("_key"), F.col("doc_id"), F.xxhash64("text")]
-    drawn = with_running_total(placed, "_before", "number", 1 - F.exp(-F.col("_key")), order, F.col("size"))
+    order = [F.col("_key"), F.col("doc_id"), F.col("_text_hash")]
+    rows = with_running_total(placed, "_before", "number", 1 - F.exp(-F.col("_key")), order, F.col("size"))
     budget = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - whole * F.col("source_size") - F.col("_before")
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return drawn.withColumn("taken", taken.cast("long")).drop("_key", "_source", "_before", "number")
+    return rows.withColumn("taken", taken.cast("long")).drop("_key", "_text_hash", "_source", "_before", "number")
 
 
 def as_documents(mix: DataFrame) -> DataFrame:
@@ -111,4 +123,5 @@ def as_documents(mix: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document under ``root`` the mix takes."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text")
-    return mixed(docs).select("doc_id", "size", "source_size", "target", "taken")
+    # the texts are read once; sums and draws work on the stored measures
+    return drawn(written(measured(docs).drop("text"))).select("doc_id", "size", "source_size", "target", "taken")
