@@ -183,6 +183,21 @@ def test_licence_notices(spark, docs):
         assert [x.family for x in row.licences] == ([row.expected] if row.expected else [])
 
 
+def test_reserved_rights_with_any_holder(spark, docs):
+    texts = [  # the holders are made up
+        ("reserved", "Some prose.\nAll rights reserved.\nMore prose."),
+        ("reserved", "Copyright 2019 Acme Ltd. All rights reserved."),
+        ("reserved", "Copyright (c) 1998-2004 by Jane Roe and others, all rights reserved"),
+        ("reserved", "COPYRIGHT 2011 FOO BAR INC. - ALL RIGHTS RESERVED"),
+        ("reserved", "© 2023 Museum of Examples. All Rights Reserved"),
+        (None, "Some rights reserved."),
+        (None, "The front seats are reserved, and all have the same rights."),
+    ]
+    rows = spark.createDataFrame(texts, "expected string, text string")
+    for row in licenses.with_licences(rows, licenses.fitted(docs)).collect():
+        assert [x.family for x in row.licences] == ([row.expected] if row.expected else []), row.text
+
+
 def _auc(scores, labels):
     order = sorted(zip(scores, labels))
     ranks = sum(i for i, (_, y) in enumerate(order, 1) if y)
