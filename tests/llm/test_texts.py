@@ -198,6 +198,21 @@ def test_reserved_rights_with_any_holder(spark, docs):
         assert [x.family for x in row.licences] == ([row.expected] if row.expected else []), row.text
 
 
+def test_unlisted_licences_are_of_no_family(spark, docs):
+    texts = [(family, passage) for family, passages in licenses.NOTICES.items() for passage in passages]
+    texts += [
+        (None, "This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0"),
+        (None, "Licensed under the Eclipse Public License, Version 2.0"),
+        # these licences are made up
+        (None, "This project is licensed under the terms of the Foobar license"),
+        (None, "This work is licensed under the Foobar Public License, version 3"),
+        (None, "Licensed under the Foobar License, Version 2.0"),
+    ]
+    rows = spark.createDataFrame(texts, "expected string, text string")
+    for row in licenses.with_licences(rows, licenses.fitted(docs)).collect():
+        assert [x.family for x in row.licences] == ([row.expected] if row.expected else []), row.text
+
+
 def _auc(scores, labels):
     order = sorted(zip(scores, labels))
     ranks = sum(i for i, (_, y) in enumerate(order, 1) if y)
