@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.shared import connected, written
-from salescope.llm.vectors import matrix, runs, unit, usable
+from salescope.llm.vectors import by_length, matrix, runs, unit, usable
 
 LEAST = 0.9
 #: Chance that a pair just at the limit meets in no table.
@@ -33,9 +33,7 @@ def _rotation(size: int) -> np.ndarray:
 
 def _coded(batches: Iterator[pa.RecordBatch], tables: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Adds bucket keys, the binary code and its factor to (node, copies, vector)."""
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in by_length(batches):
         x = unit(matrix(batch["vector"]))
         planes = np.random.default_rng(2).standard_normal((x.shape[1], tables * bits))
         sides = (x @ planes > 0).reshape(len(x), tables, bits)
@@ -72,7 +70,7 @@ def _near(a: pa.RecordBatch, b: pa.RecordBatch, least: float) -> np.ndarray:
 
 def _links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """For each bucket: numbers of links, as (a, null, n), and spanning links, as (a, b, 0)."""
-    for rows in runs(batches, ["place", "key", "low", "high"]):
+    for rows in runs(batches, ["length", "place", "key", "low", "high"]):
         low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
         own = rows["own"].to_numpy()
         a = rows if low == high else rows.filter(pa.array(own == low))
@@ -127,8 +125,8 @@ def with_links(vectors: DataFrame, least: float = LEAST, column: str = "embeddin
     ``component_id``, the smallest id reachable over such links, the row's own included.
 
     Links below the limit are never reported; one at the limit is missed with a chance of
-    0.5%, a closer one far more rarely. Equal vectors are compared once and all count. Rows
-    that ``usable`` leaves out have no links and are components of their own.
+    0.5%, a closer one far more rarely. Equal vectors are compared once and all count.
+    Vectors of different lengths are never linked. Rows that ``usable`` leaves out have no links and are components of their own.
     """
     distinct = written(
         usable(vectors, column)
@@ -147,23 +145,23 @@ def with_links(vectors: DataFrame, least: float = LEAST, column: str = "embeddin
         )
     )
     full = written(
-        coded.select(F.posexplode("keys").alias("place", "key"))
-        .groupBy("place", "key")
+        coded.select(F.size("vector").alias("length"), F.posexplode("keys").alias("place", "key"))
+        .groupBy("length", "place", "key")
         .count()
         .where(F.col("count") > BLOCK)
-        .select("place", "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+        .select("length", "place", "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     )
     found = written(
-        coded.select("*", F.posexplode("keys").alias("place", "key"))
-        .join(full, ["place", "key"], "left")
+        coded.select("*", F.size("vector").alias("length"), F.posexplode("keys").alias("place", "key"))
+        .join(full, ["length", "place", "key"], "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .withColumn("own", F.pmod(F.hash("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
         .drop("blocks", "other")
-        .repartition("place", "key", "low", "high")
-        .sortWithinPartitions("place", "key", "low", "high")
+        .repartition("length", "place", "key", "low", "high")
+        .sortWithinPartitions("length", "place", "key", "low", "high")
         .mapInArrow(lambda x: _links(x, least), "a long, b long, n long")
     )
     numbers = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("links"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.shared import unit_interval, written
-from salescope.llm.vectors import matrix, runs, unit, usable
+from salescope.llm.vectors import by_length, matrix, runs, unit, usable
 
 NEAREST = 5
 #: Vectors on which the partitions are learned; all others are placed by the classifier.
@@ -152,25 +152,27 @@ def nearest_vectors(
     """(query_id, rank, vec_id, score): the ``nearest`` rows by cosine for each row that ``asks``.
 
     All rows but the query's own are candidates, ties go to the smaller id, and ids must be
-    unique. Rows that ``usable`` leaves out, or whose id is null, neither ask nor are found.
+    unique. Vectors are compared with those of their own length. Rows that ``usable`` leaves out, or whose id is null, neither ask nor are found.
     """
     rows = usable(vectors.where(F.col(vec_id).isNotNull()), column).select(
         F.col(vec_id).alias("id"), F.col(column).alias("vector"), F.coalesce(asks, F.lit(False)).alias("asks")
     )
     number = max(1, rows.count())
     drawn = rows.where(unit_interval("id") < SAMPLE / number).orderBy("id").select("vector").toArrow()
-    sample = matrix(drawn["vector"].combine_chunks()) if len(drawn) else np.zeros((0, 1))
-    weights, visits = learned_partitions(sample, nearest)
+    samples = by_length(drawn.combine_chunks().to_batches())
+    learned = {x.shape[1]: learned_partitions(x, nearest) for x in (matrix(batch["vector"]) for batch in samples)}
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                x = unit(matrix(batch["vector"]))
-                order = _ranked(x, weights)[:, :visits] if weights.shape[1] > 1 else np.zeros((len(x), 1), np.int32)
-                parts = pa.ListArray.from_arrays(
-                    np.arange(0, order.size + 1, order.shape[1], dtype=np.int32), order.ravel()
-                )
-                yield pa.RecordBatch.from_arrays([*batch.columns, parts], [*batch.schema.names, "parts"])
+        for batch in by_length(batches):
+            x = unit(matrix(batch["vector"]))
+            # a length too rare for the sample has a single partition
+            weights, visits = learned.get(x.shape[1], (np.zeros((x.shape[1] + 1, 1)), 1))
+            order = _ranked(x, weights)[:, :visits] if weights.shape[1] > 1 else np.zeros((len(x), 1), np.int32)
+            order = order + np.int32(x.shape[1] * PARTITIONS)  # no partition holds two lengths
+            parts = pa.ListArray.from_arrays(
+                np.arange(0, order.size + 1, order.shape[1], dtype=np.int32), order.ravel()
+            )
+            yield pa.RecordBatch.from_arrays([*batch.columns, parts], [*batch.schema.names, "parts"])
 
     kind = rows.schema["vector"].dataType.simpleString()
     index = written(rows.mapInArrow(placed, f"id long, vector {kind}, asks boolean, parts array<int>"))

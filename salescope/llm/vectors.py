@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
-    """The rows whose vector has a direction that can be compared with the others'.
+    """The rows whose vector has a direction that can be compared with others'.
 
-    Null and zero vectors go, those with null or non-finite components, and those of
-    another length than most.
+    Null and zero vectors go, and those with null or non-finite components. Vectors of any
+    length stay; only those of equal length can be compared.
     """
     x = F.col(column)
     finite = F.forall(x, lambda v: F.coalesce(F.abs(v) < F.lit(float("inf")), F.lit(False)))
-    sound = vectors.where(finite & F.exists(x, lambda v: v != 0))
-    length = sound.agg(F.mode(F.size(x))).first()[0]
-    return sound.where(F.size(x) == F.lit(length))
+    return vectors.where(finite & F.exists(x, lambda v: v != 0))
+
+
+def by_length(batches: Iterable[pa.RecordBatch], column: str = "vector") -> Iterator[pa.RecordBatch]:
+    """The rows of each batch, those with vectors of one length at a time."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch[column])
+        for length in pc.unique(lengths):
+            yield batch.filter(pc.equal(lengths, length))
 
 
 def matrix(column: pa.Array) -> np.ndarray:

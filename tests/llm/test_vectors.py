@@ -70,6 +70,21 @@ def test_search_finds_nearly_all_neighbours(spark, vectors):
     assert {r.query_id for r in found} == set(range(0, len(vectors), 50))
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(6)
+    long, short = rng.standard_normal((30, 16)), rng.standard_normal((12, 8))
+    short[6:] = short[:6] * 2
+    rows = [(i, v.tolist()) for i, v in enumerate([*long, *short])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in near_vectors.with_links(table).collect()}
+    assert all(found[30 + i].n_links >= 1 and found[36 + i].component_id <= 30 + i for i in range(6))
+    assert all(found[i].component_id >= 30 for i in range(30, 42))
+    nearest = neighbours.nearest_vectors(table, F.lit(True)).collect()
+    assert len(nearest) == 5 * 42
+    assert all((r.query_id < 30) == (r.vec_id < 30) for r in nearest)
+    assert {r.query_id: r.vec_id for r in nearest if r["rank"] == 1 and r.query_id >= 36} == {36 + i: 30 + i for i in range(6)}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_vectors.with_links(empty).count() == 0
