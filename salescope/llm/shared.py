@@ -40,6 +40,17 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_new(df: DataFrame, names: list[str], *new: Column) -> DataFrame:
+    """The columns ``names`` of the struct ``row``, and the columns ``new``.
+
+    Operators carry a user's row as one struct, so that none of its columns can clash with
+    their own. A new column takes the place of one that has its name.
+    """
+    added = df.select(*new).columns
+    taken = {c.lower() for c in added}
+    return df.select(*(F.col("row").getField(c).alias(c) for c in names if c.lower() not in taken), *new)
+
+
 def unit_interval(*columns: Column) -> Column:
     """A pseudo-random number in (0, 1) that depends on the columns' values only."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
