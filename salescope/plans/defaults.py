@@ -18,3 +18,8 @@ REPORT_MONTH = dt.date(2024, 9, 1)
 CALENDAR_START = dt.date(2023, 1, 1)
 CALENDAR_END = dt.date(2024, 12, 31)
 TREND_METRIC = "trials_activated"
+HISTORY_START = dt.date(2024, 1, 1)
+HISTORY_END = dt.date(2024, 12, 31)
+REFRESH_DAY = dt.date(2024, 9, 30)
+REFRESH_PRIOR_DAY = dt.date(2023, 9, 29)
+MONTH_END = dt.date(2024, 9, 30)

@@ -20,20 +20,20 @@ from salescope.operators import yoy as Y
 from salescope.operators.common import sum0
 from salescope.plans import defaults
 from salescope.plans.geography import cy_rows_resolved
-from salescope.sources.tables import Tables
+from salescope.sources.tables import tables
 
 MONEY_TOTAL = "decimal(28,2)"
 
 
 def _mtd(spark: SparkSession, root: str, as_of, align: str = "own") -> DataFrame:
-    return P.month_to_date(Tables(spark, root).shop_days, as_of, align)
+    return P.month_to_date(tables(spark, root).shop_days, as_of, align)
 
 
 # --------------------------------------------------------------------- periods
 
 def working_day_cutoff(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """CY and PY working-day cut-offs for the month of the report date."""
-    return P.working_day_cutoff(Tables(spark, root).shop_days, as_of)
+    return P.working_day_cutoff(tables(spark, root).shop_days, as_of)
 
 
 MTD_COLUMNS = [
@@ -51,14 +51,14 @@ def month_to_date(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataF
 
 def prior_year_date(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct shop-day date with the same month and day a year earlier."""
-    d = Tables(spark, root).shop_days.select("date").distinct()
+    d = tables(spark, root).shop_days.select("date").distinct()
     return d.select("date", P.prior_year_date("date").alias("prior_date"))
 
 
 def working_day_calendar(spark: SparkSession, root: str, start=defaults.CALENDAR_START,
                          end=defaults.CALENDAR_END) -> DataFrame:
     """ISO week, ISO weekday, holiday flag and working-day ordinal of every day."""
-    return P.working_day_calendar(Tables(spark, root).public_holidays, start, end)
+    return P.working_day_calendar(tables(spark, root).public_holidays, start, end)
 
 
 # ------------------------------------------------------------ year on year
@@ -155,7 +155,7 @@ def reconcile_join(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> Data
 # --------------------------------------------------------------------- KPIs
 
 def _scoped(spark: SparkSession, root: str, as_of, province) -> DataFrame:
-    t = Tables(spark, root)
+    t = tables(spark, root)
     if province is None:
         return P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY")
     return G.scope_to_province(cy_rows_resolved(t, as_of), province)
@@ -186,7 +186,7 @@ def kpi_totals(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 
 def _scoped_changes(spark: SparkSession, root: str, as_of, province, resolved: bool = False) -> DataFrame:
     """Rows of one province, or of all; only with ``resolved`` do the latter tell theirs."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     mtd = P.month_to_date(t.shop_days, as_of)
     names = resolved or province is not None
     rows = cy_rows_resolved(t, as_of) if names else P.mtd_year(mtd, "CY")
@@ -232,7 +232,7 @@ def kpi_panel_by_province(spark: SparkSession, root: str, as_of=defaults.AS_OF)
 def kpi_panel_ratio_of_sums(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                             province: str | None = defaults.PROVINCE) -> DataFrame:
     """Headline change as the change of paired totals over the scoped shop-weeks."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     pairs = Y.pair_shop_weeks(P.month_to_date(t.shop_days, as_of))
     keys = _scoped(spark, root, as_of, province).select("shop_code", "iso_week").distinct()
     scoped = pairs.join(keys, ["shop_code", "iso_week"], "left_semi")
@@ -286,7 +286,7 @@ def sales_funnel(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 
 def sales_funnel_by_province(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """The funnel of every resolved province plus the national funnel."""
-    rows = cy_rows_resolved(Tables(spark, root), as_of)
+    rows = cy_rows_resolved(tables(spark, root), as_of)
     per = FN.sales_funnel(rows.where(F.col("resolved").isNotNull()), ["resolved"])
     per = per.withColumnRenamed("resolved", "province")
     nat = FN.sales_funnel(rows).select(F.lit(None).cast("string").alias("province"), "*")
@@ -298,7 +298,7 @@ def sales_funnel_by_province(spark: SparkSession, root: str, as_of=defaults.AS_O
 def worst_shops_by_total(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                          province: str = defaults.PROVINCE) -> DataFrame:
     """The eight shops with the lowest month-to-date total in one province."""
-    rows = cy_rows_resolved(Tables(spark, root), as_of)
+    rows = cy_rows_resolved(tables(spark, root), as_of)
     return R.worst_shops_by_total(rows.where(F.col("resolved") == F.lit(province)))
 
 
@@ -309,6 +309,6 @@ def worst_shops_by_row(spark: SparkSession, root: str, as_of=defaults.AS_OF) ->
 
 def worst_shops_by_province(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """The eight lowest-selling shops of every resolved province."""
-    rows = cy_rows_resolved(Tables(spark, root), as_of)
+    rows = cy_rows_resolved(tables(spark, root), as_of)
     ranked = R.worst_shops_by_total(rows.where(F.col("resolved").isNotNull()), by=["resolved"])
     return ranked.withColumnRenamed("resolved", "province")

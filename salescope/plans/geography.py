@@ -15,7 +15,7 @@ from salescope.operators import matching as M
 from salescope.operators import periods as P
 from salescope.operators.regions import attach_region
 from salescope.plans import defaults
-from salescope.sources.tables import Tables
+from salescope.sources.tables import Tables, tables
 
 
 def resolution(t: Tables, prefer_exact: bool = False) -> DataFrame:
@@ -38,36 +38,36 @@ def cy_rows_resolved(t: Tables, as_of=defaults.AS_OF) -> DataFrame:
 
 def match_contains(spark: SparkSession, root: str) -> DataFrame:
     """First map feature containing, or contained in, each province text."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     return M.match_contains(M.province_texts(t.shop_days), t.province_features)
 
 
 def match_fuzzy(spark: SparkSession, root: str) -> DataFrame:
     """Most similar feature for texts without a containment hit (ratio >= 0.6)."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     return M.match_fuzzy(M.province_texts(t.shop_days), t.province_features)
 
 
 def resolve_province(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct province text resolved to a map name, with the method used."""
-    return resolution(Tables(spark, root))
+    return resolution(tables(spark, root))
 
 
 def resolve_province_prefer_exact(spark: SparkSession, root: str) -> DataFrame:
     """Resolution that prefers a case-insensitive exact feature name."""
-    return resolution(Tables(spark, root), prefer_exact=True)
+    return resolution(tables(spark, root), prefer_exact=True)
 
 
 def unmatched_provinces(spark: SparkSession, root: str) -> DataFrame:
     """Resolved names that are not a feature's name, with their source texts."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     return M.unmatched_provinces(resolution(t), t.province_features)
 
 
 def scope_to_province(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                       province: str | None = defaults.PROVINCE) -> DataFrame:
     """Current-year month-to-date rows of one resolved province (all when absent)."""
-    rows = cy_rows_resolved(Tables(spark, root), as_of)
+    rows = cy_rows_resolved(tables(spark, root), as_of)
     return G.scope_to_province(rows, province).select(
         "shop_code", "date", "src_file", "src_row", "province", "resolved"
     )
@@ -79,30 +79,30 @@ def _summary(t: Tables, as_of) -> DataFrame:
 
 def province_summary(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Month-to-date sales, distinct shops and sales per shop by resolved province."""
-    return _summary(Tables(spark, root), as_of)
+    return _summary(tables(spark, root), as_of)
 
 
 def quartile_breaks(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Min, interpolated quartiles and max of the province totals."""
-    return G.quartile_breaks(_summary(Tables(spark, root), as_of))
+    return G.quartile_breaks(_summary(tables(spark, root), as_of))
 
 
 def quartile_band(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Each province's quartile band and position inside it."""
-    s = _summary(Tables(spark, root), as_of)
+    s = _summary(tables(spark, root), as_of)
     return G.quartile_band(s, G.quartile_breaks(s))
 
 
 def enrich_features(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Every feature with the totals of the first province matching it by containment."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     return G.enrich_features(t.province_features, _summary(t, as_of))
 
 
 def province_map(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                  match: str = "contains") -> DataFrame:
     """Per feature: sales, shops, average, quartile band and geometry."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     s = _summary(t, as_of)
     return G.province_map(t.province_features, s, G.quartile_breaks(s), match)
 
@@ -115,7 +115,7 @@ def province_map_exact_match(spark: SparkSession, root: str, as_of=defaults.AS_O
 def shop_markers(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                  province: str | None = defaults.PROVINCE) -> DataFrame:
     """One marker per scoped row with coordinates, value, band and label."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     rows = cy_rows_resolved(t, as_of)
     breaks = G.quartile_breaks(G.province_summary(rows))
     return G.shop_markers(G.scope_to_province(rows, province), t.shop_geocodes, breaks)
@@ -123,7 +123,7 @@ def shop_markers(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 
 def attach_coordinates(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Current-year month-to-date rows with the shop's parsed coordinates."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     cy = P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY")
     return G.attach_coordinates(cy, t.shop_geocodes).select(
         "shop_code", "date", "src_file", "src_row", "latitude", "longitude"
@@ -132,14 +132,14 @@ def attach_coordinates(spark: SparkSession, root: str, as_of=defaults.AS_OF) ->
 
 def missing_geocodes(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Current-year month-to-date rows lacking a usable latitude or longitude."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     cy = P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY")
     return G.missing_geocodes(cy, t.shop_geocodes)
 
 
 def attach_region_job(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct shop-day row with its raw region label (left join, fan-out kept)."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     rows = t.shop_days.dropDuplicates(["src_file", "src_row"])
     return attach_region(rows, t.shop_regions).select(
         "shop_code", "date", "src_file", "src_row", "region"

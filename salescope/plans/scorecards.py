@@ -24,7 +24,7 @@ from salescope.operators import targets as TG
 from salescope.operators.common import sum0
 from salescope.operators.regions import clean_region_labels, regions_with_clean_labels
 from salescope.plans import defaults
-from salescope.sources.tables import Tables
+from salescope.sources.tables import tables
 
 
 # ---------------------------------------------------------------- month to date
@@ -37,7 +37,7 @@ def mtd_frames(spark: SparkSession, root: str, as_of=defaults.AS_OF,
     ``shop_days`` replaces the extract under ``root`` (for instance with the
     rows a stream has received so far).
     """
-    t = Tables(spark, root)
+    t = tables(spark, root)
     sd = t.shop_days if shop_days is None else shop_days
     mtd = P.month_to_date(sd, as_of, align)
     totals = SC.region_totals(mtd, t.shop_regions)
@@ -100,7 +100,7 @@ def region_totals(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataF
 def paced_forecast(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                    period: str = "mtd") -> DataFrame:
     """Each region's monthly target paced to the report's working day."""
-    t = Tables(spark, root)
+    t = tables(spark, root)
     cy_cut, _ = P.cutoff_scalars(t.shop_days, as_of)
     month = P.month_start(as_of)
     rates = TG.cutoff_rates(t.pacing_rates, month, cy_cut)
@@ -111,7 +111,7 @@ def paced_forecast(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 def cutoff_rates(spark: SparkSession, root: str, month=defaults.REPORT_MONTH,
                  dia: int = 12) -> DataFrame:
     """The four pacing rates of one working day of one month."""
-    return TG.cutoff_rates(Tables(spark, root).pacing_rates, P.as_date(month), dia)
+    return TG.cutoff_rates(tables(spark, root).pacing_rates, P.as_date(month), dia)
 
 
 def align_scenarios(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
@@ -140,7 +140,7 @@ def variance_pct(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFr
 
 def derive_kpis(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """Pieces, units and value on every month-to-date row of both years."""
-    mtd = P.month_to_date(Tables(spark, root).shop_days, as_of)
+    mtd = P.month_to_date(tables(spark, root).shop_days, as_of)
     return SC.derive_kpis(mtd, "mtd").select(
         "year", "src_file", "src_row", "shop_code", "pieces", "units",
         F.col("value").cast("decimal(18,2)").alias("value"),
@@ -173,7 +173,7 @@ def daily_frames(spark: SparkSession, root: str, day=defaults.DAY,
     ``current`` is the current-state order-line table; by default it is
     derived from the whole extract table.
     """
-    t = Tables(spark, root)
+    t = tables(spark, root)
     day = P.as_date(day)
     prior_day = P.as_date(prior_day)
     if current is None:
@@ -208,12 +208,12 @@ def daily_scorecard(spark: SparkSession, root: str, day=defaults.DAY,
 
 def clean_region_labels_job(spark: SparkSession, root: str) -> DataFrame:
     """The shop-to-region map without placeholder labels, upper-cased."""
-    return clean_region_labels(Tables(spark, root).shop_regions).select("code", "region")
+    return clean_region_labels(tables(spark, root).shop_regions).select("code", "region")
 
 
 def signed_sales(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
     """Each current line's units and value attributed to ``day`` (returns negative)."""
-    cur = O.current_order_lines(Tables(spark, root).order_lines, O.CARD_COLUMNS, with_versions=False)
+    cur = O.current_order_lines(tables(spark, root).order_lines, O.CARD_COLUMNS, with_versions=False)
     d = P.as_date(day)
     return cur.select("line_id", "shop_code", O.signed_units(d).alias("units"),
                       O.signed_value(d).alias("value"))
@@ -221,7 +221,7 @@ def signed_sales(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
 
 def trial_activations(spark: SparkSession, root: str, day=defaults.DAY) -> DataFrame:
     """Each current line's trial pieces that took effect on ``day``."""
-    cur = O.current_order_lines(Tables(spark, root).order_lines, O.CARD_COLUMNS, with_versions=False)
+    cur = O.current_order_lines(tables(spark, root).order_lines, O.CARD_COLUMNS, with_versions=False)
     return cur.select("line_id", "shop_code", O.trials_on(P.as_date(day)).alias("trials"))
 
 
@@ -237,7 +237,7 @@ def shop_scorecard(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> Data
     card's zero-base rule.
     """
     f = mtd_frames(spark, root, as_of)
-    t = Tables(spark, root)
+    t = tables(spark, root)
     kpis = SC.derive_kpis(f["mtd"], "mtd")
     per_shop = kpis.groupBy("year", "shop_code").agg(
         F.sum("pieces").alias("pieces"), F.sum("units").alias("units"),

@@ -16,6 +16,7 @@ from salescope.functions.parsing import parse_coordinate, parse_date_text, parse
 from salescope.operators import orders as O
 from salescope.operators.common import distinct_rows
 from salescope.sources.schemas import SHOP_DAY_FIELDS, ZERO_FILLED_MEASURES
+from salescope.sources.storage import overwrite_partitions
 
 # Source headers of the shop-day workbook and the column names they map to,
 # in the extract's order.
@@ -113,8 +114,8 @@ def write_shop_days(shop_days: DataFrame, table_dir: str, quarantine_dir: str) -
     adds to the month, and loading a file again replaces what it brought before.
     """
     typed = ingest_shop_days(shop_days)
-    _overwrite_partitions(typed, table_dir, ["month", "src_file"])
-    _overwrite_partitions(typed.where("quarantined"), quarantine_dir, ["month", "src_file"])
+    overwrite_partitions(typed, table_dir, ["month", "src_file"])
+    overwrite_partitions(typed.where("quarantined"), quarantine_dir, ["month", "src_file"])
     return typed
 
 
@@ -139,8 +140,8 @@ def ingest_order_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_order_lines(order_lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
     """Ingest and store by extract date and file; lines without a shop go aside."""
     typed, quarantine = ingest_order_lines(order_lines)
-    _overwrite_partitions(typed, table_dir, ["extract_date", "extract_file"])
-    _overwrite_partitions(quarantine.withColumn("extract_date", O.extract_date()),
+    overwrite_partitions(typed, table_dir, ["extract_date", "extract_file"])
+    overwrite_partitions(quarantine.withColumn("extract_date", O.extract_date()),
                           quarantine_dir, ["extract_date", "extract_file"])
     return typed
 
@@ -195,7 +196,7 @@ def ingest_sales_targets(sales_targets: DataFrame) -> DataFrame:
 
 def write_sales_targets(sales_targets: DataFrame, table_dir: str) -> DataFrame:
     typed = ingest_sales_targets(sales_targets)
-    _overwrite_partitions(typed, table_dir, ["month"])
+    overwrite_partitions(typed, table_dir, ["month"])
     return typed
 
 
@@ -259,6 +260,12 @@ def ingest_province_features(features: DataFrame) -> DataFrame:
     )
 
 
+def write_province_features(features: DataFrame, table_dir: str) -> DataFrame:
+    typed = ingest_province_features(features)
+    typed.write.mode("overwrite").parquet(table_dir)
+    return typed
+
+
 def read_geojson_features(spark, path: str) -> DataFrame:
     """Read a GeoJSON FeatureCollection file into province_features rows.
 
@@ -283,14 +290,3 @@ def read_geojson_features(spark, path: str) -> DataFrame:
         F.col("f.properties").alias("properties"),
         F.col("f.geometry").alias("geometry"),
     )
-
-
-# -------------------------------------------------------------------- writes
-
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
