@@ -24,7 +24,7 @@ from salescope.operators import targets as TG
 from salescope.operators.common import sum0
 from salescope.operators.regions import clean_region_labels, regions_with_clean_labels
 from salescope.plans import defaults
-from salescope.sources.tables import tables
+from salescope.sources.tables import Tables, tables
 
 
 # ---------------------------------------------------------------- month to date
@@ -166,20 +166,14 @@ def format_scorecard(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 
 # -------------------------------------------------------------------- one day
 
-def daily_frames(spark: SparkSession, root: str, day=defaults.DAY,
-                 prior_day=defaults.PRIOR_DAY, current: DataFrame | None = None):
-    """Building blocks of the one-day card.
+def daily_card(t: Tables, figures: DataFrame, day) -> DataFrame:
+    """The one-day card from figures of both days per line or per shop.
 
-    ``current`` is the current-state order-line table; by default it is
-    derived from the whole extract table.
+    ``figures`` has shop_code and pieces, units and value of the day (``_cy``) and of the
+    prior-year day (``_py``), as :func:`salescope.operators.orders.day_figures` gives them.
     """
-    t = tables(spark, root)
     day = P.as_date(day)
-    prior_day = P.as_date(prior_day)
-    if current is None:
-        current = O.current_order_lines(t.order_lines, O.CARD_COLUMNS, with_versions=False)
-    lines = O.day_figures(current, day, prior_day)
-    mapped = regions_with_clean_labels(lines, t.shop_regions)
+    mapped = regions_with_clean_labels(figures, t.shop_regions)
     types = {"pieces": "bigint", "units": "bigint", "value": "decimal(28,2)"}
     # both years come from the same sums, so only the targets are joined
     sums = mapped.where(F.col("region").isNotNull()).groupBy("region").agg(
@@ -191,8 +185,7 @@ def daily_frames(spark: SparkSession, root: str, day=defaults.DAY,
     rates = TG.cutoff_rates(t.pacing_rates, month, cy_cut)
     gen, deliv = TG.pace_rates(rates, "daily")
     targets = TG.month_targets(t.sales_targets, month, "daily")
-    aligned = sums.join(targets, "region", "left")
-    return {"aligned": aligned, "gen": gen, "deliv": deliv, "lines": lines}
+    return SC.scorecard_rows(sums.join(targets, "region", "left"), gen, deliv)
 
 
 def daily_scorecard(spark: SparkSession, root: str, day=defaults.DAY,
@@ -202,8 +195,10 @@ def daily_scorecard(spark: SparkSession, root: str, day=defaults.DAY,
     ``current`` replaces the current-state table derived from the extract
     under ``root`` (for instance with the table a stream maintains).
     """
-    f = daily_frames(spark, root, day, prior_day, current)
-    return SC.scorecard_rows(f["aligned"], f["gen"], f["deliv"])
+    t = tables(spark, root)
+    if current is None:
+        current = O.current_order_lines(t.order_lines, O.CARD_COLUMNS, with_versions=False)
+    return daily_card(t, O.day_figures(current, P.as_date(day), P.as_date(prior_day)), day)
 
 
 def clean_region_labels_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
 from salescope.operators import orders as O
+from salescope.operators.periods import prior_year
 from salescope.plans import scorecards
 from salescope.sources import ingest as I
-from salescope.sources.tables import Tables
+from salescope.sources.schemas import TABLES
+from salescope.sources.tables import Tables, table_path
 from salescope.streaming import incremental as INC
 from salescope.streaming import scorecards as SS
 
@@ -106,3 +110,55 @@ def test_delta_card_survives_restart_late_and_repeated_files(spark, scratch_dir)
     _write_files(lines.where(F.col("extract_file") == second[0]), "extract_file", f"{incoming}/c")
     card = SS.streaming_daily_scorecard(spark, root, incoming, work, max_files=64)
     assert _rows(card) == _rows(scorecards.daily_scorecard(spark, root))
+
+
+def test_one_work_folder_serves_another_day_and_a_moved_shop(spark, scratch_dir):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    _write_files(Tables(spark, root).order_lines, "extract_file", f"{scratch_dir}/ol")
+    work = f"{scratch_dir}/work"
+    SS.streaming_daily_scorecard(spark, root, f"{scratch_dir}/ol", work, max_files=1024)
+    # no new files, but another day
+    other = SS.streaming_daily_scorecard(spark, root, f"{scratch_dir}/ol", work, "2024-05-14", "2023-05-15")
+    assert _rows(other) == _rows(scorecards.daily_scorecard(spark, root, "2024-05-14", "2023-05-15"))
+    with pytest.raises(Exception, match="no pacing rate"):
+        SS.streaming_daily_scorecard(spark, root, f"{scratch_dir}/ol", work, "2031-05-14", "2030-05-14")
+    # today, with a region map in which all shops have moved
+    moved = f"{scratch_dir}/moved"
+    for name in TABLES:
+        df = getattr(Tables(spark, root), name)
+        df = df.withColumn("region", F.lit("Isla")) if name == "shop_regions" else df
+        df.write.parquet(table_path(moved, name))
+    today = SS.today_scorecard(spark, moved, f"{scratch_dir}/ol", work)
+    assert {r.region for r in today.collect()} == {"ISLA", "Total"}
+
+
+def test_today_moves_on_and_never_back(spark, scratch_dir):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = Tables(spark, root).order_lines.withColumn("_day", O.extract_date())
+    incoming, work = f"{scratch_dir}/incoming", f"{scratch_dir}/work"
+
+    def arrive(name, condition):
+        lines.where(condition).drop("_day").write.parquet(f"{incoming}/{name}")
+        return SS.today_scorecard(spark, root, incoming, work)
+
+    def expected(upto):
+        known = lines.where(upto).drop("_day")
+        day = known.select(F.max(O.extract_date())).first()[0]
+        current = O.current_order_lines(known, O.CARD_COLUMNS, with_versions=False)
+        card = scorecards.daily_scorecard(spark, root, day, prior_year(day), current=current)
+        return _rows(card.select(F.lit(day).alias("day"), "*"))
+
+    march, april = "_day between '2024-03-01' and '2024-03-12'", "_day between '2024-04-02' and '2024-04-16'"
+    assert _rows(arrive("a", march)) == expected(march)
+    assert _rows(arrive("b", april)) == expected(f"{march} or {april}")
+    late = "_day between '2023-02-01' and '2023-04-30'"
+    assert _rows(arrive("c", late)) == expected(f"{march} or {april} or {late}")
+    # extracts of a year without shop days cannot have a card
+    after = "_day >= '2025-01-01'"
+    assert _rows(arrive("d", after)) == _rows(
+        scorecards.daily_scorecard(
+            spark, root, "2024-04-16", "2023-04-16",
+            current=O.current_order_lines(lines.where(f"{march} or {april} or {late} or {after}").drop("_day"), O.CARD_COLUMNS, with_versions=False),
+        ).select(F.lit(dt.date(2024, 4, 16)).alias("day"), "*"))
+    without = spark.read.parquet(f"{work}/extract_dates_without_card").collect()
+    assert without and all(r.reason == "no working-day cut-off" for r in without if r.day.year == 2025)
