@@ -75,19 +75,22 @@ def flag_duplicates(rows: DataFrame, keys: list[str] | None = None,
     return j.withColumn("is_duplicate", ~is_first).drop("_first", *[f"_k_{k}" for k in keys])
 
 
-def _year_firsts(mtd: DataFrame, year: str) -> DataFrame:
+def _year_firsts(mtd: DataFrame, year: str, texts: tuple[str, ...] = ()) -> DataFrame:
     y = mtd.where(F.col("year") == year)
-    return first_per_key(y, ["shop_code", "iso_week"], WEEK_ORDER, PAIR_MEASURES)
+    return first_per_key(y, ["shop_code", "iso_week"], WEEK_ORDER, [*PAIR_MEASURES, *texts])
 
 
-def pair_shop_weeks(mtd: DataFrame, reduce: str = "first") -> DataFrame:
+def pair_shop_weeks(mtd: DataFrame, reduce: str = "first", texts: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of CY and PY shop-weeks with both years' measures (NULL as 0).
 
     ``reduce='first'`` keeps the first row of each shop-week; ``reduce='sum'``
-    sums the week's rows instead.  NULL weeks never pair.
+    sums the week's rows instead.  NULL weeks never pair.  ``texts`` names
+    columns of the first current-year row to keep.
     """
+    if texts and reduce != "first":
+        raise ValueError("texts can be kept of first rows only")
     if reduce == "first":
-        cy = _year_firsts(mtd, "CY")
+        cy = _year_firsts(mtd, "CY", texts)
         py = _year_firsts(mtd, "PY")
     elif reduce == "sum":
         def summed(year: str) -> DataFrame:
@@ -102,13 +105,14 @@ def pair_shop_weeks(mtd: DataFrame, reduce: str = "first") -> DataFrame:
             "shop_code", "iso_week",
             *[F.coalesce(F.col(m), F.lit(0)).cast(df.schema[m].dataType).alias(f"{m}_{suffix}")
               for m in PAIR_MEASURES],
+            *[c for c in texts if suffix == "cy"],
         )
 
     pairs = side(cy, "cy").join(side(py, "py"), ["shop_code", "iso_week"], "inner")
     cols = ["shop_code", "iso_week"]
     for m in PAIR_MEASURES:
         cols += [f"{m}_cy", f"{m}_py"]
-    return pairs.select(*cols)
+    return pairs.select(*cols, *texts)
 
 
 def pair_changes(pairs: DataFrame) -> DataFrame:
@@ -173,6 +177,22 @@ def weekly_trend_all(pairs: DataFrame) -> DataFrame:
     )
 
 
+def weekly_trend_by(pairs: DataFrame, group: str) -> DataFrame:
+    """``group``, metric, iso_week, cy, py for all funnel metrics, without missing weeks.
+
+    Each group has weeks of its own: from its lowest to its highest with pairs.
+    """
+    figures = [f"{m}_{y}" for m in FUNNEL_METRICS for y in ("cy", "py")]
+    sums = pairs.groupBy(group, "iso_week").agg(*[sum0(c).cast("bigint").alias(c) for c in figures])
+    weeks = sums.groupBy(group).agg(F.sequence(F.min("iso_week"), F.max("iso_week")).alias("weeks"))
+    filled = weeks.select(group, F.explode("weeks").alias("iso_week")).join(sums, [group, "iso_week"], "left")
+    return filled.select(group, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col("iso_week").cast("int").alias("iso_week"),
+                 *[F.coalesce(F.col(f"{m}_{y}"), F.lit(0)).cast("bigint").alias(y) for y in ("cy", "py")])
+        for m in FUNNEL_METRICS
+    ])))
+
+
 def reconcile_join(cy_firsts: DataFrame, pairs: DataFrame) -> DataFrame:
     """before, after, difference of CY sales around the year pairing (one pass)."""
     money = "decimal(28,2)"

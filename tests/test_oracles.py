@@ -20,6 +20,7 @@ PAIRS = [
     ("salescope.plans.geography", "salescope.plans.geography_sql"),
     ("salescope.plans.checks", "salescope.plans.checks_sql"),
     ("salescope.plans.batch", "salescope.plans.batch_sql"),
+    ("salescope.plans.followup", "salescope.plans.followup_sql"),
 ]
 
 
