@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.shared import WORD, unit_interval, with_running_total, written
+from salescope.llm.shared import WORD, keeps_columns, unit_interval, with_running_total, written
 
 #: Weights of the sources in code-point order, repeated over them.
 WEIGHTS = (5, 2, 1)
@@ -65,6 +65,7 @@ def measured(docs: DataFrame, seed: int = 7) -> DataFrame:
     )
 
 
+@keeps_columns("doc_id", "source", "text")
 def mixed(
     docs: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,
@@ -99,6 +100,7 @@ def drawn(
     return rows.withColumn("taken", taken.cast("long")).drop("_key", "_text_hash", "_source", "_before", "number")
 
 
+@keeps_columns("text", "size", "source_size", "target", "taken")
 def as_documents(mix: DataFrame) -> DataFrame:
     """The rows of a mix as often as it takes them, with whole texts but for the last part.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.shared import connected, written
+from salescope.llm.shared import connected, keeps_columns, written
 from salescope.llm.vectors import by_length, matrix, runs, unit, usable
 
 LEAST = 0.9
@@ -120,6 +120,7 @@ def _spanning(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(starts), np.concatenate(ends)
 
 
+@keeps_columns("column", "vec_id")
 def with_links(vectors: DataFrame, least: float = LEAST, column: str = "embedding", vec_id: str = "vec_id") -> DataFrame:
     """Adds ``n_links``, the other rows whose cosine with a row is at least ``least``, and
     ``component_id``, the smallest id reachable over such links, the row's own included.

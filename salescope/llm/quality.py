@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.labels import labelled_sample, remainder
-from salescope.llm.shared import written
+from salescope.llm.shared import keeps_columns, written
 from salescope.llm.statistics import NAMES, statistics
 
 #: Texts with at least this score count as good.
@@ -94,6 +94,7 @@ def fitted(texts: DataFrame) -> RuleEnsemble | None:
     return RuleEnsemble(float(lasso.intercept), weights)
 
 
+@keeps_columns("text")
 def with_quality(docs: DataFrame, model: RuleEnsemble | None, text: str = "text") -> DataFrame:
     """Adds ``quality``, from 0 to 1, for each row's whole text; without a model all get 1.
 

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.anchors import anchors, window_hashes
-from salescope.llm.shared import written
+from salescope.llm.shared import keeps_columns, written
 
 LENGTH = 400
 #: Bytes that one suffix array covers, unless one anchor has more surroundings.
 ARRAY_BYTES = 1 << 20
 #: Surroundings of one anchor from which on each of their windows is counted by itself.
-CROWD = 8192
+CROWD = 1024
 
 _PLACE = ["doc_id", "text_hash"]
 
@@ -232,6 +232,7 @@ def _cut(data: pd.Series, starts: pd.Series, ends: pd.Series, whole_characters:
     return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
 
+@keeps_columns("doc_id", "text")
 def without_repeats(
     docs: DataFrame,
     length: int = LENGTH,

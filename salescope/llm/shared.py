@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import inspect
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,6 +54,36 @@ def with_new(df: DataFrame, names: list[str], *new: Column) -> DataFrame:
     return df.select(*(F.col("row").getField(c).alias(c) for c in names if c.lower() not in taken), *new)
 
 
+def keeps_columns(*used: str) -> Callable:
+    """Lets an operator meet only the columns it uses under their names.
+
+    ``used`` names columns, or parameters of the operator that name them. All other columns
+    of its first argument are renamed before and get their names back after, so that none
+    clashes with the operator's own. A column that the operator adds takes the place of a
+    given one of its name.
+    """
+
+    def wrapped(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+            given = inspect.signature(operator).bind(df, *args, **kwargs)
+            given.apply_defaults()
+            own = {given.arguments.get(c, c) for c in used}
+            aside = {c: f"_given_{i}" for i, c in enumerate(df.columns) if c not in own}
+            if not aside:
+                return operator(df, *args, **kwargs)
+            found = operator(df.withColumnsRenamed(aside), *args, **kwargs)
+            added = [c for c in found.columns if c not in own and c not in aside.values()]
+            taken = {c.lower() for c in added}
+            back = [F.col(aside.get(c, c)).alias(c) for c in df.columns
+                    if aside.get(c, c) in found.columns and c.lower() not in taken]
+            return found.select(*back, *added)
+
+        return run
+
+    return wrapped
+
+
 def unit_interval(*columns: Column) -> Column:
     """A pseudo-random number in (0, 1) that depends on the columns' values only."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11) + F.lit(0.5)) / F.lit(float(1 << 53))

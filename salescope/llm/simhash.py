@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.shared import connected, written
+from salescope.llm.shared import connected, keeps_columns, written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -181,6 +181,7 @@ def with_component(docs: DataFrame, max_bits: int = MAX_BITS, doc_id: str = "doc
     return docs.join(rooted.join(least, "component").drop("_least"), "fingerprint")
 
 
+@keeps_columns("doc_id", "text")
 def without_near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:

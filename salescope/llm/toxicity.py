@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.labels import labelled_sample, remainder
-from salescope.llm.shared import unit_interval, written
+from salescope.llm.shared import keeps_columns, unit_interval, written
 from salescope.llm.statistics import statistics
 
 #: Texts with at least this score count as toxic.
@@ -119,7 +119,9 @@ def fitted(texts: DataFrame) -> ToxicityModel | None:
     texts, since its own words would seem to tell more than they do. The last part is left
     to the calibration.
     """
-    part = F.floor(unit_interval(F.lit("part"), "doc_id") * PARTS)
+    # each class is dealt evenly over the parts, so that few texts of a class suffice
+    order = Window.partitionBy("label").orderBy(unit_interval(F.lit("part"), "doc_id"), "doc_id")
+    part = F.row_number().over(order) % PARTS
     texts = written(texts.withColumn("part", part))
     classes = texts.groupBy("part").agg(F.min("label").alias("low"), F.max("label").alias("high")).collect()
     if sum(row["low"] < row["high"] for row in classes) < PARTS:
@@ -135,6 +137,7 @@ def fitted(texts: DataFrame) -> ToxicityModel | None:
     return ToxicityModel(lexicons[-1], trees, calibration)
 
 
+@keeps_columns("text")
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
     """Adds ``toxicity``, from 0 to 1, for each row's whole text; without a model all get 0."""
     if model is None:
