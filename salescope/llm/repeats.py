@@ -25,9 +25,11 @@ from salescope.llm.shared import keeps_columns, written
 
 LENGTH = 400
 #: Bytes that one suffix array covers, unless one anchor has more surroundings.
-ARRAY_BYTES = 1 << 20
+ARRAY_BYTES = 1 << 19
 #: Surroundings of one anchor from which on each of their windows is counted by itself.
 CROWD = 1024
+#: Surroundings whose windows are listed at once.
+PIECES = 500
 
 _PLACE = ["doc_id", "text_hash"]
 
@@ -188,7 +190,7 @@ def _counted_apart(pieces: DataFrame, length: int, keep_first: bool) -> DataFram
     """The same for anchors with very many surroundings: a row and a count for each window."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b[i : i + PIECES] for b in batches for i in range(0, len(b), PIECES)):
             hashes = [window_hashes(x, length) for x in batch["piece"]]
             count = [len(x) for x in hashes]
             rows = batch[[*_PLACE, "key", "first"]].loc[batch.index.repeat(count)]
