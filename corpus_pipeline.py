@@ -17,21 +17,33 @@ from salescope.llm.shared import written
 
 #: Bytes from which on a repeated passage is removed: about fifty words.
 PASSAGE = 250
+#: Documents that a Python worker gets at once: a few megabytes of text.
+BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Spark counts rows, not bytes, when it hands texts to Python: keep batches small."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH:
+        spark.conf.set(setting, BATCH)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
+    small_batches(spark)
     model = toxicity.label_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.with_toxicity(docs, model).where(F.col("toxicity") < toxicity.LIMIT).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    small_batches(spark)
     return simhash.without_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one, or an earlier place, has."""
+    small_batches(spark)
     cut = repeats.without_repeats(docs, PASSAGE, whole_characters=True)
     text = F.when(F.col("n_removed") > 0, F.decode("kept", "UTF-8")).otherwise(F.col("text"))
     return with_length(cut.withColumn("text", text)).select(docs.columns)
@@ -44,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
+    small_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS)
     intact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return bpe.decoded(bpe.encoded(docs, ranks), ranks).select(
