@@ -122,7 +122,7 @@ def fitted(texts: DataFrame) -> ToxicityModel | None:
     # each class is dealt evenly over the parts, so that few texts of a class suffice
     order = Window.partitionBy("label").orderBy(unit_interval(F.lit("part"), "doc_id"), "doc_id")
     part = F.row_number().over(order) % PARTS
-    texts = written(texts.withColumn("part", part))
+    texts = written(texts.withColumn("part", part).repartition("doc_id"))  # not one task per class
     classes = texts.groupBy("part").agg(F.min("label").alias("low"), F.max("label").alias("high")).collect()
     if sum(row["low"] < row["high"] for row in classes) < PARTS:
         return None
