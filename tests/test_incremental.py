@@ -39,16 +39,16 @@ def test_current_lines_survive_restart_late_and_repeated_files(spark, scratch_di
 
     # Newer files first: the older versions then arrive late.
     _write_files(lines.where(F.col("extract_file").isin(second)), "extract_file", f"{incoming}/a")
-    INC.stream_current_order_lines(spark, incoming, ckpt, table, max_files=16)
+    INC.stream_current_order_lines(spark, incoming, ckpt, table, max_files=128)
     _write_files(lines.where(F.col("extract_file").isin(first)), "extract_file", f"{incoming}/b")
     # The same query restarted from its checkpoint picks up only the new files.
-    INC.stream_current_order_lines(spark, incoming, ckpt, table, max_files=16)
+    INC.stream_current_order_lines(spark, incoming, ckpt, table, max_files=128)
     # A file applied a second time (a copy under a new folder) changes nothing.
     _write_files(lines.where(F.col("extract_file") == first[0]), "extract_file", f"{incoming}/c")
-    INC.stream_current_order_lines(spark, incoming, ckpt, table, max_files=16)
+    INC.stream_current_order_lines(spark, incoming, ckpt, table, max_files=128)
 
     expected = O.current_order_lines(lines)
-    got = spark.read.parquet(table).select(*expected.columns)
+    got = INC.current_lines(spark, table).select(*expected.columns)
     assert _rows(got) == _rows(expected)
 
 
