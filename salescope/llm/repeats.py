@@ -6,8 +6,8 @@ for each position the longest string that also starts earlier. No task could sor
 corpus, so only text that may repeat is sorted, in parts that hold all copies of it:
 
 1. every window of ``length`` bytes picks an anchor by its content (``anchors``), so equal
-   windows pick equal anchors; anchors that occur once are dropped;
-2. anchors whose whole surroundings are equal need no comparison, only a count;
+   windows pick equal anchors;
+2. places whose anchor and whole surroundings are equal are counted, and go on as one;
 3. one copy of each differing surrounding is sorted together with those of its anchor.
 """
 
@@ -31,24 +31,29 @@ CROWD = 1024
 #: Surroundings whose windows are listed at once.
 PIECES = 500
 
+#: A key that holds over one in so many rows is common; there are fewer such keys than this.
+COMMON = 1000
+
 _PLACE = ["doc_id", "text_hash"]
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Ranks of all suffixes by their first ``length`` bytes; equal strings rank equal.
+def suffix_ranks(data: np.ndarray, length: int) -> dict[int, np.ndarray]:
+    """Ranks of all suffixes by their first 8, 16, 32, ... and at last ``length`` bytes.
 
-    Doubles the compared depth in each round, from eight bytes on.
+    Equal strings rank equal. Each round doubles the compared depth.
     """
     value = data.astype(np.uint64)
     for have in (1, 2, 4):
         value = (value << np.uint64(8 * have)) | np.r_[value[have:], np.zeros(min(have, len(value)), np.uint64)]
     depth, ranks = 8, _dense(value)
+    found = {depth: ranks.astype(np.int32)}
     while depth < length:
         step = min(depth, length - depth)
         after = np.r_[ranks[step:] + 1, np.zeros(min(step, len(ranks)), np.int64)]
         ranks = _dense(ranks * np.int64(len(ranks) + 1) + after)
         depth += step
-    return ranks
+        found[depth] = ranks.astype(np.int32)
+    return found
 
 
 def _dense(values: np.ndarray) -> np.ndarray:
@@ -59,20 +64,61 @@ def _dense(values: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each start: does its string of ``length`` bytes occur at an earlier, a later start?
+def nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place the nearest place before it that holds a smaller value; -1: none.
 
-    The longest previous factor of a position is shared with the previous or next smaller
-    position in suffix order. Suffixes equal for ``length`` bytes stand next to each other,
-    ordered by position, so that neighbour is the one just before; the later one, just after.
+    Steps back over runs of 2**k larger values, from long runs to short ones.
     """
-    ranks = suffix_ranks(data, length)[starts]
-    order = np.argsort(ranks, kind="stable")
-    same = ranks[order][1:] == ranks[order][:-1]
-    earlier, later = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
-    earlier[order[1:]] = same
-    later[order[:-1]] = same
-    return earlier, later
+    least = [values]
+    while 2 ** len(least) <= len(values):
+        half = 2 ** (len(least) - 1)
+        least.append(np.minimum(least[-1][:-half], least[-1][half:]))
+    end = np.arange(len(values))
+    for k in range(len(least) - 1, -1, -1):
+        begin = end - 2**k
+        larger = (begin >= 0) & (least[k][np.maximum(begin, 0)] > values)
+        end = np.where(larger, begin, end)
+    return end - 1
+
+
+def _common(data: np.ndarray, ranks: dict[int, np.ndarray], length: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bytes the suffixes at ``a`` and ``b`` share, ``length`` at most; 0 where b is -1."""
+    shared = np.zeros(len(a), np.int64)
+    for depth in (*sorted(ranks, reverse=True), 4, 2, 1):
+        if depth > length:
+            continue
+        within = (b >= 0) & (np.maximum(a, b) + shared + depth <= len(data)) & (shared + depth <= length)
+        at, other = (a + shared)[within], (b + shared)[within]
+        if depth in ranks:
+            same = ranks[depth][at] == ranks[depth][other]
+        else:
+            same = np.ones(len(at), bool)
+            for i in range(depth):
+                same &= data[at + i] == data[other + i]
+        shared[np.flatnonzero(within)[same]] += depth
+    return shared
+
+
+def previous_factors(data: np.ndarray, starts: np.ndarray, length: int, later: bool = False) -> np.ndarray:
+    """Longest-previous-factor array of ``starts``, which ascend; ``length`` at most.
+
+    It holds the length of the longest string at each start that also begins at an earlier
+    one. Of all earlier starts, the two next to it in suffix order share most with it: the
+    previous and the next smaller position there. With ``later``, those after a start count
+    as well as those before.
+    """
+    ranks = suffix_ranks(data, length)
+    order = np.argsort(ranks[max(ranks)][starts], kind="stable")
+    ordered = starts[order]
+    longest = np.zeros(len(starts), np.int64)
+    places = ordered.astype(np.int32)
+    for places in (places, -places) if later else (places,):
+        before = nearest_smaller(places)
+        after = len(places) - 1 - nearest_smaller(places[::-1])[::-1]
+        for near in (before, np.where(after < len(places), after, -1)):
+            other = np.where(near >= 0, ordered[near], -1)
+            longest[order] = np.maximum(longest[order], _common(data, ranks, length, ordered, other))
+    return longest
 
 
 def _compared(rows: pd.DataFrame, length: int, keep_first: bool) -> pd.DataFrame:
@@ -84,8 +130,7 @@ def _compared(rows: pd.DataFrame, length: int, keep_first: bool) -> pd.DataFrame
     owner = np.repeat(np.arange(len(rows)), count)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     starts = np.repeat(np.cumsum(size) - size, count) + within
-    earlier, later = previous_factors(data, starts, length)
-    found = np.flatnonzero(earlier if keep_first else earlier | later)
+    found = np.flatnonzero(previous_factors(data, starts, length, later=not keep_first) >= length)
     new = np.r_[True, (np.diff(found) != 1) | (np.diff(owner[found]) != 0)][: len(found)]
     begin = found[new]
     end = found[np.r_[new[1:], True][: len(found)]]
@@ -128,19 +173,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
             places, "doc_id long, text_hash long, key long, context long, first int, last int"
         )
     )
-    repeated = all_places.groupBy("key").count().where("count > 1").select("key")
-    shared = written(all_places.join(repeated, "key"))
     place = F.struct(*_PLACE, "first", "last")
-    groups = written(shared.groupBy("key", "context").agg(F.count("*").alias("n"), F.min(place).alias("origin")))
+    groups = written(all_places.groupBy("key", "context").agg(F.count("*").alias("n"), F.min(place).alias("origin")))
 
-    copies = shared.join(groups.where("n > 1"), ["key", "context"])
+    copies = _joined(all_places, groups.where("n > 1"), ["key", "context"], "n")
     if keep_first:
         copies = copies.where(~place.eqNullSafe(F.col("origin")))
     whole = copies.select(*_PLACE, F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
-    differing = groups.groupBy("key").count().where("count > 1")
+    differing = written(groups.groupBy("key").count().where("count > 1"))
     wanted = (
-        groups.join(differing, "key")
+        _joined(groups, differing, ["key"], "count")
         .select("origin.*", "key", (F.col("count") > CROWD).alias("crowded"))
         .groupBy(*_PLACE)
         .agg(F.collect_list(F.struct("key", "crowded", "first", "last")).alias("wanted"))
@@ -159,6 +202,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     )
 
 
+def _joined(rows: DataFrame, counted: DataFrame, keys: list[str], n: str) -> DataFrame:
+    """``rows`` with the columns of ``counted``, which says in ``n`` how many rows each key has.
+
+    Rows of common keys stay where they are, so that no task gets all rows of one.
+    """
+    common = F.col(n) > rows.count() / COMMON
+    few = F.broadcast(counted.where(common))
+    return rows.join(few, keys).unionByName(
+        rows.join(few.select(*keys), keys, "left_anti").join(counted.where(~common), keys)
+    )
+
+
 def _sorted_together(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Repeated spans of pieces whose anchors fit into one suffix array each."""
 
@@ -204,8 +259,8 @@ def _counted_apart(pieces: DataFrame, length: int, keep_first: bool) -> DataFram
         .distinct()
     )
     place = F.struct(*_PLACE, "first")
-    found = each.groupBy("key", "hash").agg(F.count("*").alias("n"), F.min(place).alias("origin"))
-    found = each.join(found.where("n > 1"), ["key", "hash"])
+    found = written(each.groupBy("key", "hash").agg(F.count("*").alias("n"), F.min(place).alias("origin")).where("n > 1"))
+    found = _joined(each, found, ["key", "hash"], "n")
     if keep_first:
         found = found.where(~place.eqNullSafe(F.col("origin")))
     return found.select(*_PLACE, F.col("first").alias("start"), (F.col("first") + length).alias("end"))

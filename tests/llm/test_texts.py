@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -116,6 +117,21 @@ def test_repeats_equal_a_lookup_of_every_window(docs, monkeypatch, crowd, keep_f
     assert sum(r.n_removed for r in found) == sum(map(len, gone)) > 0
 
 
+@pytest.mark.parametrize("later", [False, True])
+def test_longest_factors_equal_a_comparison_of_all_starts(later):
+    rng = np.random.default_rng(5)
+    for letters, size, length in ((1, 70, 30), (2, 300, 50), (3, 200, 13), (2, 40, 8), (200, 90, 20), (1, 1, 9)):
+        data = rng.integers(0, letters, size).astype(np.uint8)
+        data[size // 2 :] = data[: size - size // 2]
+        starts = np.flatnonzero(rng.random(size) < 0.7)
+
+        def common(a, b):
+            return next((i for i in range(length) if max(a, b) + i >= size or data[a + i] != data[b + i]), length)
+
+        expected = [max([common(a, b) for b in starts if b < a or later and b > a], default=0) for a in starts]
+        assert repeats.previous_factors(data, starts, length, later).tolist() == expected
+
+
 def test_cut_texts_keep_whole_characters(docs):
     for row in repeats.without_repeats(docs, 61, whole_characters=True).collect():
         bytes(row.kept).decode()
