@@ -19,7 +19,7 @@ from salescope.operators import ranking as R
 from salescope.operators import yoy as Y
 from salescope.operators.common import sum0
 from salescope.plans import defaults
-from salescope.plans.geography import cy_rows_resolved
+from salescope.plans.geography import cy_sums_resolved, shop_sums
 from salescope.sources.tables import tables
 
 MONEY_TOTAL = "decimal(28,2)"
@@ -154,11 +154,12 @@ def reconcile_join(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> Data
 
 # --------------------------------------------------------------------- KPIs
 
-def _scoped(spark: SparkSession, root: str, as_of, province) -> DataFrame:
+def _scoped(spark: SparkSession, root: str, as_of, province, by: tuple[str, ...] = ("shop_code",)) -> DataFrame:
+    """Month-to-date sums per ``by`` (and spelling) of one province, or of all."""
     t = tables(spark, root)
     if province is None:
-        return P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY")
-    return G.scope_to_province(cy_rows_resolved(t, as_of), province)
+        return shop_sums(P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY"), *by)
+    return G.scope_to_province(cy_sums_resolved(t, as_of, by), province)
 
 
 def _kpi_aggs() -> list:
@@ -171,10 +172,14 @@ def _kpi_aggs() -> list:
 
 
 def _mean_aggs() -> list:
+    """Means over rows of shop days; those of a shop-week share its change."""
+    def mean(change: str):
+        return F.sum(F.col(change) * F.col("days")) / F.sum(F.when(F.col(change).isNotNull(), F.col("days")))
+
     return [
-        F.avg("sales_value_change").alias("mean_sales_change"),
-        F.avg("sales_units_change").alias("mean_units_change"),
-        F.avg("appointments_completed_change").alias("mean_completed_change"),
+        mean("sales_value_change").alias("mean_sales_change"),
+        mean("sales_units_change").alias("mean_units_change"),
+        mean("appointments_completed_change").alias("mean_completed_change"),
     ]
 
 
@@ -185,13 +190,11 @@ def kpi_totals(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 
 
 def _scoped_changes(spark: SparkSession, root: str, as_of, province, resolved: bool = False) -> DataFrame:
-    """Rows of one province, or of all; only with ``resolved`` do the latter tell theirs."""
+    """Shop-weeks of one province, or of all; only with ``resolved`` do the latter tell theirs."""
     t = tables(spark, root)
-    mtd = P.month_to_date(t.shop_days, as_of)
-    names = resolved or province is not None
-    rows = cy_rows_resolved(t, as_of) if names else P.mtd_year(mtd, "CY")
-    with_changes = Y.attach_changes(rows, Y.pair_shop_weeks(mtd))
-    return G.scope_to_province(with_changes, province)
+    week = ("shop_code", "iso_week")
+    sums = cy_sums_resolved(t, as_of, week) if resolved else _scoped(spark, root, as_of, province, week)
+    return Y.attach_changes(sums, Y.pair_shop_weeks(P.month_to_date(t.shop_days, as_of)))
 
 
 def mean_change(spark: SparkSession, root: str, as_of=defaults.AS_OF,
@@ -234,7 +237,7 @@ def kpi_panel_ratio_of_sums(spark: SparkSession, root: str, as_of=defaults.AS_OF
     """Headline change as the change of paired totals over the scoped shop-weeks."""
     t = tables(spark, root)
     pairs = Y.pair_shop_weeks(P.month_to_date(t.shop_days, as_of))
-    keys = _scoped(spark, root, as_of, province).select("shop_code", "iso_week").distinct()
+    keys = _scoped(spark, root, as_of, province, ("shop_code", "iso_week")).select("shop_code", "iso_week").distinct()
     scoped = pairs.join(keys, ["shop_code", "iso_week"], "left_semi")
     s = scoped.agg(
         *[sum0(f"{m}_{y}").alias(f"{m}_{y}") for m in
@@ -286,7 +289,7 @@ def sales_funnel(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 
 def sales_funnel_by_province(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """The funnel of every resolved province plus the national funnel."""
-    rows = cy_rows_resolved(tables(spark, root), as_of)
+    rows = cy_sums_resolved(tables(spark, root), as_of)
     per = FN.sales_funnel(rows.where(F.col("resolved").isNotNull()), ["resolved"])
     per = per.withColumnRenamed("resolved", "province")
     nat = FN.sales_funnel(rows).select(F.lit(None).cast("string").alias("province"), "*")
@@ -298,7 +301,7 @@ def sales_funnel_by_province(spark: SparkSession, root: str, as_of=defaults.AS_O
 def worst_shops_by_total(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                          province: str = defaults.PROVINCE) -> DataFrame:
     """The eight shops with the lowest month-to-date total in one province."""
-    rows = cy_rows_resolved(tables(spark, root), as_of)
+    rows = cy_sums_resolved(tables(spark, root), as_of, ("shop_code", "shop_descr"))
     return R.worst_shops_by_total(rows.where(F.col("resolved") == F.lit(province)))
 
 
@@ -309,6 +312,6 @@ def worst_shops_by_row(spark: SparkSession, root: str, as_of=defaults.AS_OF) ->
 
 def worst_shops_by_province(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
     """The eight lowest-selling shops of every resolved province."""
-    rows = cy_rows_resolved(tables(spark, root), as_of)
+    rows = cy_sums_resolved(tables(spark, root), as_of, ("shop_code", "shop_descr"))
     ranked = R.worst_shops_by_total(rows.where(F.col("resolved").isNotNull()), by=["resolved"])
     return ranked.withColumnRenamed("resolved", "province")

@@ -1,8 +1,8 @@
 """Province resolution, the province map and shop markers.
 
 Province texts are resolved once per distinct spelling (matching never looks
-at rows, only at spellings) and joined back to the current-year month-to-date
-rows.
+at rows, only at spellings) and joined to month-to-date sums per spelling and
+shop. Only jobs that return single rows join the rows themselves.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from salescope.operators import matching as M
 from salescope.operators import periods as P
 from salescope.operators.regions import attach_region
 from salescope.plans import defaults
+from salescope.sources.schemas import ZERO_FILLED_MEASURES
 from salescope.sources.tables import Tables, tables
 
 
@@ -23,17 +24,38 @@ def resolution(t: Tables, prefer_exact: bool = False) -> DataFrame:
                               prefer_exact=prefer_exact)
 
 
-def cy_rows_resolved(t: Tables, as_of=defaults.AS_OF) -> DataFrame:
-    """Current-year month-to-date rows (identical rows once) with ``resolved``.
+def _month_resolution(t: Tables, as_of) -> DataFrame:
+    """The spellings of the report month, resolved.
 
-    A text resolves the same way whatever other texts exist, so only the
-    spellings of the report month are resolved (a date-filtered scan that
-    reaches the Parquet reader), not those of the whole history.
+    A text resolves the same way whatever other texts exist, so the date filter reaches
+    the Parquet reader and the rest of the history is not read.
     """
-    cy = P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY")
     month = F.col("date").between(F.lit(P.month_start(as_of)), F.lit(P.month_end(as_of)))
     texts = t.shop_days.where(month).select("province").distinct()
-    return M.with_resolved_province(cy, M.resolve_province(texts, t.province_features))
+    return M.resolve_province(texts, t.province_features)
+
+
+def cy_rows_resolved(t: Tables, as_of=defaults.AS_OF) -> DataFrame:
+    """Current-year month-to-date rows (identical rows once) with ``resolved``."""
+    cy = P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY")
+    return M.with_resolved_province(cy, _month_resolution(t, as_of))
+
+
+def cy_sums_resolved(t: Tables, as_of=defaults.AS_OF, by: tuple[str, ...] = ("shop_code",)) -> DataFrame:
+    """Current-year month-to-date sums per province text and ``by``, with ``resolved``.
+
+    ``days`` counts the summed rows. Rows are summed before their texts are resolved, so
+    the join on hand-typed text, where one province may hold most rows, sees only sums.
+    """
+    cy = P.mtd_year(P.month_to_date(t.shop_days, as_of), "CY")
+    return M.with_resolved_province(shop_sums(cy, "province", *by), _month_resolution(t, as_of))
+
+
+def shop_sums(rows: DataFrame, *by: str) -> DataFrame:
+    """The measures of shop days summed per ``by``, and the number of rows as ``days``."""
+    measures = (*ZERO_FILLED_MEASURES, "agenda_appointments", "opportunity_tests")
+    sums = (F.sum(m).alias(m) for m in measures)
+    return rows.groupBy(*by).agg(*sums, F.count(F.lit(1)).alias("days"))
 
 
 def match_contains(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +96,7 @@ def scope_to_province(spark: SparkSession, root: str, as_of=defaults.AS_OF,
 
 
 def _summary(t: Tables, as_of) -> DataFrame:
-    return G.province_summary(cy_rows_resolved(t, as_of))
+    return G.province_summary(cy_sums_resolved(t, as_of))
 
 
 def province_summary(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:
@@ -116,9 +138,8 @@ def shop_markers(spark: SparkSession, root: str, as_of=defaults.AS_OF,
                  province: str | None = defaults.PROVINCE) -> DataFrame:
     """One marker per scoped row with coordinates, value, band and label."""
     t = tables(spark, root)
-    rows = cy_rows_resolved(t, as_of)
-    breaks = G.quartile_breaks(G.province_summary(rows))
-    return G.shop_markers(G.scope_to_province(rows, province), t.shop_geocodes, breaks)
+    rows = G.scope_to_province(cy_rows_resolved(t, as_of), province)
+    return G.shop_markers(rows, t.shop_geocodes, G.quartile_breaks(_summary(t, as_of)))
 
 
 def attach_coordinates(spark: SparkSession, root: str, as_of=defaults.AS_OF) -> DataFrame:

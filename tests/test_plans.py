@@ -54,3 +54,15 @@ def test_daily_card_takes_both_years_from_the_same_sums(spark, root):
     plan = _plan(scorecards.daily_scorecard(spark, root))
     scans = [ln for ln in plan.splitlines() if "Location" in ln and "order_lines" in ln]
     assert len(scans) == 2  # one for the regions and one for the Total rows
+
+
+@pytest.mark.parametrize("job", [geography.province_summary, geography.province_map, drilldown.kpi_panel_by_province,
+                                 drilldown.sales_funnel_by_province, drilldown.worst_shops_by_province])
+def test_provinces_are_joined_to_sums(spark, root, job):
+    """The sums, not the rows, of shop days are joined to the resolved names."""
+    tree = job(spark, root)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(tree) if "Join" in line and "_ptext" in line]
+    assert joins
+    for i in joins:
+        left = next(line for line in tree[i + 1:] if "Project" not in line and "Filter" not in line)
+        assert "Aggregate" in left, left
