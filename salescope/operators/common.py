@@ -72,3 +72,9 @@ def top_row_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> Data
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def latest_shop_days(shop_days: DataFrame) -> DataFrame:
+    """One row per shop and date: the one loaded last, so that restated days count once."""
+    order = [F.col(c).desc() for c in ("loaded_at", "src_file", "src_row")]
+    return top_row_per_key(shop_days, ["shop_code", "date"], order)

@@ -23,3 +23,5 @@ HISTORY_END = dt.date(2024, 12, 31)
 REFRESH_DAY = dt.date(2024, 9, 30)
 REFRESH_PRIOR_DAY = dt.date(2023, 9, 29)
 MONTH_END = dt.date(2024, 9, 30)
+FORECAST_START = dt.date(2024, 1, 1)
+FORECAST_END = dt.date(2024, 12, 1)

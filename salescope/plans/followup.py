@@ -10,7 +10,7 @@ from salescope.operators import matching as M
 from salescope.operators import orders as O
 from salescope.operators import periods as P
 from salescope.operators import yoy as Y
-from salescope.operators.common import distinct_rows, sum0, top_row_per_key
+from salescope.operators.common import distinct_rows, latest_shop_days, sum0
 from salescope.operators.periodic import day_events
 from salescope.plans import defaults
 from salescope.sources.tables import tables
@@ -95,8 +95,7 @@ def pacing_rates_from_history(spark: SparkSession, root: str) -> DataFrame:
     (``generado``, ``entregado``) and up to it (``gen``, ``entr``). A restated shop day counts
     once, as loaded last. A month that adds up to 0 has no shares.
     """
-    order = [F.col(c).desc() for c in ("loaded_at", "src_file", "src_row")]
-    latest = top_row_per_key(tables(spark, root).shop_days, ["shop_code", "date"], order)
+    latest = latest_shop_days(tables(spark, root).shop_days)
     days = latest.where("working_day is not null").groupBy(_month("date").alias("month"), F.col("working_day").cast("int").alias("dia")).agg(
         (sum0("trials_activated") + sum0("direct_orders")).alias("pieces"), sum0("sales_units").alias("units")
     )

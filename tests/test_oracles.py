@@ -21,6 +21,7 @@ PAIRS = [
     ("salescope.plans.checks", "salescope.plans.checks_sql"),
     ("salescope.plans.batch", "salescope.plans.batch_sql"),
     ("salescope.plans.followup", "salescope.plans.followup_sql"),
+    ("salescope.plans.shops", "salescope.plans.shops_sql"),
 ]
 
 
