@@ -214,6 +214,27 @@ def test_reserved_rights_with_any_holder(spark, docs):
         assert [x.family for x in row.licences] == ([row.expected] if row.expected else []), row.text
 
 
+def test_wrapped_and_related_licences(spark, docs):
+    lesser = (
+        "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public\n"
+        "# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version.\n"
+    )
+    texts = [
+        ("creative_commons", "This picture of a bridge is licensed under a Creative\nCommons Attribution 4.0 International License."),
+        ("mit", "Permission is hereby granted, free of charge,\nto any person obtaining a copy of this software"),
+        ("lgpl", lesser),
+        ("agpl", lesser.replace("Lesser", "Affero")),
+        ("gpl", lesser.replace("Lesser ", "")),
+        ("apache", "// SPDX-License-Identifier: Apache-2.0\n\nimport os"),
+        ("lgpl", "/* SPDX-License-Identifier: LGPL-2.1-only */"),
+        ("gpl", "# SPDX-License-Identifier: GPL-3.0-only"),
+        (None, "# SPDX-License-Identifier: Zlib"),
+    ]
+    rows = spark.createDataFrame(texts, "expected string, text string")
+    found = licenses.with_licences(rows, licenses.fitted(docs)).collect()
+    assert [[x.family for x in row.licences] for row in found] == [[family] if family else [] for family, _ in texts]
+
+
 def test_unlisted_licences_are_of_no_family(spark, docs):
     texts = [(family, passage) for family, passages in licenses.NOTICES.items() for passage in passages]
     texts += [
