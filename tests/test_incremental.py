@@ -13,8 +13,9 @@ from salescope.operators import orders as O
 from salescope.operators.periods import prior_year
 from salescope.plans import scorecards
 from salescope.sources import ingest as I
-from salescope.sources.schemas import TABLES
+from salescope.sources.schemas import ORDER_LINES, TABLES
 from salescope.sources.tables import Tables, table_path
+from salescope.streaming import dated_events as DE
 from salescope.streaming import incremental as INC
 from salescope.streaming import scorecards as SS
 
@@ -162,3 +163,26 @@ def test_today_moves_on_and_never_back(spark, scratch_dir):
         ).select(F.lit(dt.date(2024, 4, 16)).alias("day"), "*"))
     without = spark.read.parquet(f"{work}/extract_dates_without_card").collect()
     assert without and all(r.reason == "no working-day cut-off" for r in without if r.day.year == 2025)
+
+
+def test_changes_of_versions_need_no_python_per_line(spark, scratch_dir):
+    """Two extracts of one line, made up for the test; the second also brings an older version."""
+    def extract(name, *versions):
+        rows = [{"line_id": "L1", "order_id": "O1", "shop_code": "S1", "status": status, "order_type": "Direct",
+                 "sold_date": sold, "quantity": 2, "price": "10.50", "modified_at": dt.datetime(2024, 3, day),
+                 "extract_file": f"pedidos_202403{name}.xlsx", "extract_row": day} for day, status, sold in versions]
+        spark.createDataFrame([tuple(r.get(c) for c in ORDER_LINES.names) for r in rows], ORDER_LINES).write.parquet(
+            f"{scratch_dir}/in/{name}")
+        return DE.stream_changes(spark, f"{scratch_dir}/in", f"{scratch_dir}/work", lambda changes: None)
+
+    extract("05", (4, "Sold", "2024-03-04"))
+    found = extract("07", (3, "Open", None), (6, "Sold", "2024-03-06"))
+    days = found.where("day is not null").groupBy("batch", "day").agg(F.sum("units"), F.sum("cents"))
+    first, moved = ((dt.date(2024, 3, d) - dt.date(1970, 1, 1)).days for d in (4, 6))
+    assert sorted(map(tuple, days.collect())) == [(0, first, 2, 1050), (1, first, -2, -1050), (1, moved, 2, 1050)]
+    assert found.agg(F.sum("lines")).first()[0] == 1
+    assert found.where("extract_day is not null").count() == 2
+
+    stream = spark.readStream.schema(ORDER_LINES).parquet(f"{scratch_dir}/in/*")
+    plan = DE.version_changes(DE.version_events(stream))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
