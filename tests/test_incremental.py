@@ -186,3 +186,12 @@ def test_changes_of_versions_need_no_python_per_line(spark, scratch_dir):
     stream = spark.readStream.schema(ORDER_LINES).parquet(f"{scratch_dir}/in/*")
     plan = DE.version_changes(DE.version_events(stream))._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" in plan and "Pandas" not in plan
+
+
+def test_today_is_published_once_per_batch(spark, scratch_dir, monkeypatch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    Tables(spark, root).order_lines.write.parquet(f"{scratch_dir}/incoming")
+    publish, paths = SS._publish, []
+    monkeypatch.setattr(SS, "_publish", lambda df, path: paths.append(path) or publish(df, path))
+    card = SS.today_scorecard(spark, root, f"{scratch_dir}/incoming", f"{scratch_dir}/work")
+    assert paths.count(f"{scratch_dir}/work/today_scorecard") == 1 and card.count() > 0
