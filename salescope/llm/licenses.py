@@ -100,8 +100,8 @@ CUE = r"(?:[Ll][Ii][Cc][Ee][Nn][CcSs][Ee]|[Cc]opyright|COPYRIGHT|[Pp]ermission|P
 #: Passages end at blank lines, after sentences, and at line ends other than those of wrapped lines. A line
 #: is wrapped if the next one goes on in lower case, or if it has 40 characters or more and ends in a word or a comma.
 BORDER = r"\n[^\S\n]*\n\s*|(?<=[.!?])\s+(?=\p{Lu})|(?<![^\n]{39}[\p{L}\p{N},;])\n(?!\W{0,4}\p{Ll})"
-#: Texts, about, and passages from them at most, that show what is no notice, and the share of such passages that may pass.
-BACKGROUND, MISTAKES = 4000, 0.001
+#: Weight of a passage that shows what is no notice, and of all of them at most; and the share of such passages that may pass.
+PASSAGE, PASSAGES, MISTAKES = 0.1, 200.0, 0.001
 #: Share of a known notice's word pairs that a passage must have.
 ALIKE = 0.6
 
@@ -187,7 +187,7 @@ def _notice_pairs(family: str) -> Column:
 def fitted(docs: DataFrame) -> LicenceModel:
     """A model of the known notices against passages that hold a cue but are none of them.
 
-    Those are notices of other licences, and passages from anywhere in a sample of ``docs``.
+    Those are notices of other licences, and passages from anywhere in all of ``docs``.
     The limit is set by such passages that the model has not learned from.
     """
     spark = docs.sparkSession
@@ -202,21 +202,23 @@ def fitted(docs: DataFrame) -> LicenceModel:
     half = F.when(size >= 8, F.slice("words", F.lit(1), (size / 2 + 1).cast("int")))
     rest = F.when(size >= 8, F.slice("words", (size / 2).cast("int"), size))
     known = known.select("family", F.explode(F.array_compact(F.array("words", half, rest))).alias("words"), "weight")
-    share = BACKGROUND / max(1, docs.count())
     every_notice = F.concat(*map(_notice_pairs, NOTICES))
     found = written(
-        docs.where((unit_interval("doc_id") < share) & F.col("text").rlike(CUE))
+        docs.where(F.col("text").rlike(CUE))
         .select(F.explode(F.filter(F.split("text", BORDER), lambda p: p.rlike(CUE))).alias("passage"))
         .distinct()
         .where(~F.col("passage").rlike(NAMES))
         .select("passage", _grams(_words(F.col("passage"))).alias("grams"))
         .where(_alike(F.col("grams"), every_notice) < ALIKE)
         .orderBy(unit_interval("passage"))
-        .limit(BACKGROUND)
         .select("grams", (unit_interval(F.lit("held out"), "passage") < 0.5).alias("held_out"))
     )
-    learned = found.where("not held_out").select(F.lit(UNKNOWN).alias("family"), F.lit(0.1).alias("weight"), "grams")
-    rows = written(known.select("family", "weight", _grams(F.col("words")).alias("grams")).union(learned)).coalesce(2)
+    learned = found.where("not held_out")
+    n_learned = learned.count()
+    weight = F.lit(min(PASSAGE, PASSAGES / max(1, n_learned))).alias("weight")
+    learned = learned.select(F.lit(UNKNOWN).alias("family"), weight, "grams")
+    rows = written(known.select("family", "weight", _grams(F.col("words")).alias("grams")).union(learned))
+    rows = rows.coalesce(2 + n_learned // 10_000)
     families = [*NOTICES, UNKNOWN]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     counter = CountVectorizer(inputCol="grams", outputCol="x", binary=True).fit(rows.where("weight >= 1"))

@@ -199,6 +199,19 @@ def test_licence_notices(spark, docs):
         assert [x.family for x in row.licences] == ([row.expected] if row.expected else [])
 
 
+def test_licence_model_sees_passages_of_all_texts(spark, monkeypatch):
+    stored = []
+
+    def written(df):
+        stored.append(df.localCheckpoint())
+        return stored[-1]
+
+    monkeypatch.setattr(licenses, "written", written)
+    # made-up texts, each with a passage of its own
+    licenses.fitted(spark.range(9000).selectExpr("id as doc_id", "concat('Permission slip number ', id) as text"))
+    assert stored[0].count() == 9000
+
+
 def test_reserved_rights_with_any_holder(spark, docs):
     texts = [  # the holders are made up
         ("reserved", "Some prose.\nAll rights reserved.\nMore prose."),
