@@ -127,13 +127,16 @@ def ingest_order_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Identical repeated rows count once.  Lines without a shop code go to the
     quarantine output (as exported) and not to the typed table.
     """
-    rows = distinct_rows(order_lines, ["extract_file", "extract_row"])
-    typed = rows.where(F.col("shop_code").isNotNull()).select(
+    # copies agree in their shop, so each output compares its own rows only
+    def rows(condition: Column) -> DataFrame:
+        return distinct_rows(order_lines.where(condition), ["extract_file", "extract_row"])
+
+    typed = rows(F.col("shop_code").isNotNull()).select(
         *O.typed_columns(),
         O.extract_date().alias("extract_date"),
         O.bad_fields().alias("bad_fields"),
     )
-    quarantine = rows.where(F.col("shop_code").isNull())
+    quarantine = rows(F.col("shop_code").isNull())
     return typed, quarantine
 
 

@@ -9,6 +9,8 @@ import os
 import pytest
 
 from salescope.plans import drilldown, geography, scorecards
+from salescope.sources import ingest
+from salescope.sources.tables import Tables
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIRWISE_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -66,3 +68,9 @@ def test_provinces_are_joined_to_sums(spark, root, job):
     for i in joins:
         left = next(line for line in tree[i + 1:] if "Project" not in line and "Filter" not in line)
         assert "Aggregate" in left, left
+
+
+def test_lines_without_shop_are_sought_in_the_scan(spark, root):
+    _, without_shop = ingest.ingest_order_lines(Tables(spark, root).order_lines)
+    plan = _plan(without_shop)
+    assert "PushedFilters: [IsNull(shop_code)]" in plan
