@@ -195,3 +195,23 @@ def test_today_is_published_once_per_batch(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(SS, "_publish", lambda df, path: paths.append(path) or publish(df, path))
     card = SS.today_scorecard(spark, root, f"{scratch_dir}/incoming", f"{scratch_dir}/work")
     assert paths.count(f"{scratch_dir}/work/today_scorecard") == 1 and card.count() > 0
+
+
+def test_cards_published_after_a_batch_send_no_table_through_the_driver(spark, scratch_dir, monkeypatch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    Tables(spark, root).order_lines.write.parquet(f"{scratch_dir}/lines")
+    Tables(spark, root).shop_days.write.parquet(f"{scratch_dir}/days")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    publish, plans = SS._publish, []
+
+    def published(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return publish(df, path)
+
+    monkeypatch.setattr(SS, "_publish", published)
+    for job, files in ((SS.streaming_mtd_scorecard, "days"), (SS.streaming_daily_scorecard, "lines")):
+        plans.clear()
+        job(spark, root, f"{scratch_dir}/{files}", f"{scratch_dir}/work-{files}")
+        assert len(plans) == 2  # the one of the batch, then the one that is returned
+        assert "Join" in plans[0] and "Broadcast" not in plans[0]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
