@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from salescope.llm import bpe, licenses, mixing, quality, repeats, sharding, simhash, toxicity
 
@@ -117,6 +118,22 @@ def test_repeats_equal_a_lookup_of_every_window(docs, monkeypatch, crowd, keep_f
     assert sum(r.n_removed for r in found) == sum(map(len, gone)) > 0
 
 
+def test_anchors_that_occur_once_are_not_stored_again(docs, monkeypatch):
+    stored = []
+
+    def written(df):
+        stored.append(df.persist())
+        return stored[-1]
+
+    monkeypatch.setattr(repeats, "written", written)
+    text = F.expr("array_join(transform(sequence(1, 400), i -> sha2(string(i), 256)), '')")
+    alone = docs.limit(1).select("doc_id", text.alias("text"))
+    assert repeats.without_repeats(alone, 60).first()["n_removed"] == 0
+    first, *later = [df.count() for df in stored]
+    assert first > 100
+    assert sum(later) == 0
+
+
 @pytest.mark.parametrize("later", [False, True])
 def test_longest_factors_equal_a_comparison_of_all_starts(later):
     rng = np.random.default_rng(5)
