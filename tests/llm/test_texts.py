@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -154,6 +155,18 @@ def test_cut_texts_keep_whole_characters(docs):
         bytes(row.kept).decode()
 
 
+def test_suffix_arrays_stay_small_in_large_batches(monkeypatch):
+    n = 5000
+    keys = np.arange(n) // 3
+    batch = pd.DataFrame({"doc_id": np.arange(n), "text_hash": 0, "key": keys, "first": 0, "piece": [b"x" * 500] * n})
+    compared = []
+    monkeypatch.setattr(repeats, "_compared", lambda rows, *_: compared.append(rows))
+    list(repeats._compared_by_anchor(iter([batch]), 400, True))
+    assert max(rows["piece"].str.len().sum() for rows in compared) <= 2 * repeats.ARRAY_BYTES
+    assert pd.concat(compared)["doc_id"].tolist() == list(range(n))
+    assert sum(rows["key"].nunique() for rows in compared) == len(set(keys))  # no anchor is split
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     rows = mixing.mixed(docs).collect()
     assert len(rows) == docs.count()
