@@ -11,6 +11,7 @@ import pytest
 from salescope.plans import drilldown, geography, scorecards
 from salescope.sources import ingest
 from salescope.sources.tables import Tables
+from salescope.streaming import incremental
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIRWISE_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -74,3 +75,11 @@ def test_lines_without_shop_are_sought_in_the_scan(spark, root):
     _, without_shop = ingest.ingest_order_lines(Tables(spark, root).order_lines)
     plan = _plan(without_shop)
     assert "PushedFilters: [IsNull(shop_code)]" in plan
+
+
+def test_merged_loads_are_shuffled_once_and_sorted_only_after_it(spark, root):
+    plan = _plan(incremental._latest_loads(Tables(spark, root).shop_days))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+    assert tree.index("Sort") < tree.index("Exchange")  # printed from the last step to the first
+    assert tree.count("Sort") == 1 and "Aggregate" not in tree
