@@ -103,8 +103,19 @@ def ingest_shop_days(shop_days: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name))
     month = F.trunc("date", "MM").alias("month")
-    quarantined = (F.col("iso_week").isNull() | F.col("working_day").isNull()).alias("quarantined")
-    return rows.select(*cols, month, quarantined)
+    return rows.select(*cols, month, _lacks_calendar().alias("quarantined"))
+
+
+def _lacks_calendar() -> Column:
+    return F.col("iso_week").isNull() | F.col("working_day").isNull()
+
+
+def shop_days_without_calendar(shop_days: DataFrame) -> DataFrame:
+    """The rows that :func:`ingest_shop_days` flags.
+
+    Copies agree in what they lack, so only such rows are compared with each other.
+    """
+    return ingest_shop_days(shop_days.where(_lacks_calendar()))
 
 
 def write_shop_days(shop_days: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
@@ -115,7 +126,7 @@ def write_shop_days(shop_days: DataFrame, table_dir: str, quarantine_dir: str) -
     """
     typed = ingest_shop_days(shop_days)
     overwrite_partitions(typed, table_dir, ["month", "src_file"])
-    overwrite_partitions(typed.where("quarantined"), quarantine_dir, ["month", "src_file"])
+    overwrite_partitions(shop_days_without_calendar(shop_days), quarantine_dir, ["month", "src_file"])
     return typed
 
 

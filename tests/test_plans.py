@@ -83,3 +83,11 @@ def test_merged_loads_are_shuffled_once_and_sorted_only_after_it(spark, root):
     assert tree.count("Exchange") == 1
     assert tree.index("Sort") < tree.index("Exchange")  # printed from the last step to the first
     assert tree.count("Sort") == 1 and "Aggregate" not in tree
+
+
+def test_shop_days_without_calendar_are_found_in_the_scan(spark, root):
+    days = Tables(spark, root).shop_days
+    aside = ingest.shop_days_without_calendar(days)
+    assert "PushedFilters: [Or(IsNull(iso_week),IsNull(working_day))]" in _plan(aside)
+    flagged = ingest.ingest_shop_days(days).where("quarantined")
+    assert sorted(map(str, aside.collect())) == sorted(map(str, flagged.collect()))
